@@ -27,7 +27,10 @@ EMPTY_PLACEHOLDER = "na"
 # A token is a noun when its tag contains this (NN, NNS, NNP, NNPS).
 NOUN_TAG_MARK = "NN"
 
-EMPTY_TOKENS = F.array().cast("array<string>")
+
+def empty_tokens() -> Column:
+    """An empty array<string> literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +54,7 @@ def tokenize(
     "wasn't" gives 'wasn'. Null text gives an empty list.
     """
     pattern = f"{word_chars}{{{int(min_length)},}}"
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0), EMPTY_TOKENS)
+    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0), empty_tokens())
 
 
 def tokenize_unicode(text: Column | str, min_length: int = MIN_TOKEN_LENGTH) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from ..session import ensure_checkpoint_dir
+from ..sources import fs
 from .corpus import Vocabulary, vector_nnz
 
 EM = "EM"
@@ -100,8 +101,11 @@ class TopicModel:
         return SparkSession.getActiveSession()
 
     def release(self) -> None:
+        """Remove the checkpoint files this model's EM fit wrote (none for Online)."""
         if isinstance(self.model, DistributedLDAModel):
-            self.model.deleteCheckpointFiles()
+            spark = SparkSession.getActiveSession()
+            for path in self.model.getCheckpointFiles():
+                fs.delete(spark, path)
 
 
 def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: int | None = None,
@@ -156,7 +160,7 @@ def label_terms(topics: DataFrame, vocab_df: DataFrame, indices_col: str = "term
     """
     exploded = topics.select("topic", F.posexplode(indices_col).alias("_pos", "term_index"))
     words = (
-        F.broadcast(exploded).join(vocab_df.select("term_index", "term"), "term_index", "left")
+        F.broadcast(exploded).join(vocab_df.select("term_index", "term"), "term_index")
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("_pos", "term"))).alias("_w"))
         .select("topic", F.col("_w.term").alias(out_col))

@@ -66,7 +66,7 @@ def _with_nouns_joined(df: DataFrame, table: DataFrame, tokens_col: str, out_col
         .agg(F.sort_array(F.collect_list(F.struct("_pos", "_token"))).alias("_pairs"))
         .select("_row", F.col("_pairs._token").alias("_nouns"))
     )
-    joined = rowed.join(nouns, "_row", "left").withColumn("_nouns", F.coalesce("_nouns", T.EMPTY_TOKENS))
+    joined = rowed.join(nouns, "_row", "left").withColumn("_nouns", F.coalesce("_nouns", T.empty_tokens()))
     return joined.withColumn(out_col, T.mark_empty(F.col(tokens_col), F.col("_nouns"), placeholder)).drop(
         "_row", "_nouns"
     )

@@ -15,6 +15,7 @@ from ..functions.sql import register_postagger, register_term_lookup
 from ..operators import corpus as C
 from ..operators import prepare as P
 from ..operators import terms as TR
+from ..sources.grids import load_runs, runs_frame
 from ..sources.lexicon import clean_lexicon
 from ..sources.tables import Tables
 
@@ -167,3 +168,10 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str,
 
 def approx_business_review_counts(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     return TR.top_businesses(Tables(spark, data_dir).reviews(), n)
+
+
+def run_grid_load(spark: SparkSession, data_dir: str, grid_path: str = "em/hyper-params.json",
+                  optimizer: str = "EM") -> DataFrame:
+    """The typed runs of one grid document, by run id; any invalid run fails the whole grid."""
+    runs = load_runs(Tables(spark, data_dir).run_grids(), grid_path, optimizer)
+    return runs_frame(spark, runs)
