@@ -55,10 +55,15 @@ def epoch_seconds(ts: str) -> float:
 
 
 def latest_per_id(rows: DataFrame) -> DataFrame:
-    """The row with the latest loaded_at for each non-null review_id (partial aggregation per id)."""
+    """The row with the latest loaded_at for each non-null review_id (partial aggregation per id).
+
+    Rows tied on loaded_at are ordered by the remaining columns in table
+    order (nulls lowest), so the pick never depends on row order.
+    """
+    others = [c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")]
     picked = rows.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
-        F.max_by(F.struct(*REVIEW_COLUMNS), F.col("loaded_at")).alias("r"))
-    return picked.select("r.*")
+        F.max(F.struct("loaded_at", *others)).alias("r"))
+    return picked.select(*[F.col("review_id") if c == "review_id" else F.col(f"r.{c}") for c in REVIEW_COLUMNS])
 
 
 def bucket_of(review_id: Column, buckets: int) -> Column:

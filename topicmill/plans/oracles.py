@@ -233,7 +233,9 @@ WHERE review_id IS NOT NULL AND regexp_replace(review_id, '^\\s+|\\s+$', '', 'g'
 
 REVIEW_UPSERT_SQL = """
 SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, loaded_at
-FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) AS r
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC, user_id DESC NULLS LAST,
+        business_id DESC NULLS LAST, stars DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST,
+        cool DESC NULLS LAST, text DESC NULLS LAST, date DESC NULLS LAST) AS r
       FROM reviews WHERE review_id IS NOT NULL)
 WHERE r = 1
 """
