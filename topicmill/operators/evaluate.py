@@ -32,12 +32,12 @@ def token_count(vectors: DataFrame) -> int:
 
 
 def log_likelihood(tm: TopicModel, vectors: DataFrame) -> float:
-    return float(tm.model.logLikelihood(vectors))
+    return float(tm.scorer().logLikelihood(vectors))
 
 
 def topic_prior_term(tm: TopicModel, vectors: DataFrame) -> float:
     """The bound's document-independent part: the bound on an empty corpus."""
-    return float(tm.model.logLikelihood(vectors.limit(0)))
+    return float(tm.scorer().logLikelihood(vectors.limit(0)))
 
 
 def training_log_likelihood(tm: TopicModel) -> float:
@@ -82,7 +82,7 @@ def plug_in_rows(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[st
     phi = phi_by_term(tm)
     if tm.k * tm.vocabulary.size <= MAX_BROADCAST_CELLS:
         phi = F.broadcast(phi)
-    scored = tm.model.transform(corpus.vectors().where(F.col("split").isin(list(splits)))).withColumn(
+    scored = tm.scorer().transform(corpus.vectors().where(F.col("split").isin(list(splits)))).withColumn(
         "theta", vector_to_array("topicDistribution"))
     counts = long_counts(scored, ["split", "theta"])
     terms = counts.join(phi, "term_index")

@@ -69,14 +69,19 @@ def check_params(optimizer: str, k: int, alpha: float, beta: float, iterations:
 
 def training_input(vectors: DataFrame, num_partitions: int | None = None, id_col: str = "review_id",
                    features: str = "features") -> DataFrame:
-    """Non-empty training vectors, hash-partitioned by id to a fixed count and sorted within partitions."""
+    """Non-empty training vectors, hash-partitioned to a fixed count and sorted within partitions.
+
+    Partitioning hashes the id together with the load time, so rows without an
+    id spread over all partitions instead of piling into one; the sort makes
+    each partition's row order, and so a refit, independent of shuffle timing.
+    """
     spark = vectors.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [c for c in (id_col, "loaded_at") if c in vectors.columns]
     return (
         vectors.where(vector_nnz(features) > 0)
         .select(*order, features)
-        .repartition(n, id_col)
+        .repartition(n, *order)
         .sortWithinPartitions(*order)
     )
 
@@ -100,6 +105,14 @@ class TopicModel:
     def spark(self) -> SparkSession:
         return SparkSession.getActiveSession()
 
+    def scorer(self) -> LDAModel:
+        """The model used for inference and bounds: EM's local copy is collected once and kept."""
+        if not isinstance(self.model, DistributedLDAModel):
+            return self.model
+        if "local" not in self.extra:
+            self.extra["local"] = self.model.toLocal()
+        return self.extra["local"]
+
     def release(self) -> None:
         """Remove the checkpoint files this model's EM fit wrote (none for Online)."""
         if isinstance(self.model, DistributedLDAModel):

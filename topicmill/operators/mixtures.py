@@ -21,7 +21,7 @@ from .lda import TopicModel
 
 def topic_mixtures(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``topic_distribution`` (k shares) and ``has_terms`` for every row of ``vectors``."""
-    scored = tm.model.transform(vectors)
+    scored = tm.scorer().transform(vectors)
     return scored.select(
         *keep,
         vector_to_array("topicDistribution").alias("topic_distribution"),

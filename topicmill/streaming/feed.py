@@ -11,6 +11,7 @@ the same ``DataStreamWriter`` with a processing-time trigger instead.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,10 +47,10 @@ def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | Non
 def prepare_stream(spark: SparkSession, source_dir: str, lexicon: Lexicon, out_dir: str, checkpoint_dir: str,
                    max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Append each record's stop-word-filtered tokens and nouns to a Parquet token table."""
-    feed = read_feed(spark, source_dir, max_files)
-    prepared = with_nouns(with_tokens(feed, "text"), lexicon, out_col="nouns")
     if not lexicon.inline:
         raise ValueError("streaming preparation needs a lexicon small enough to inline")
+    feed = read_feed(spark, source_dir, max_files)
+    prepared = with_nouns(with_tokens(feed, "text"), lexicon, out_col="nouns")
     out = prepared.select("review_id", "loaded_at", "tokens", "nouns")
     run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
     return spark.read.parquet(out_dir)
@@ -108,12 +109,10 @@ def fit_snapshot(spark: SparkSession, reviews: DataFrame, lexicon: Lexicon, cuto
 def topic_scoring_stream(spark: SparkSession, source_dir: str, tm: L.TopicModel, lexicon: Lexicon, out_dir: str,
                          checkpoint_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Score every arriving record with a model fitted once on an earlier snapshot."""
-    from pyspark.ml.functions import vector_to_array
-
     feed = read_feed(spark, source_dir, max_files)
     prepared = with_nouns(with_tokens(feed, "text"), lexicon, out_col="terms")
     vectors = C.vectorize(prepared, tm.vocabulary, "terms")
-    scored = tm.model.transform(vectors).select(
+    scored = tm.scorer().transform(vectors).select(
         "review_id", "loaded_at", vector_to_array("topicDistribution").alias("topic_distribution"))
     run_available(scored.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
     return spark.read.parquet(out_dir)
