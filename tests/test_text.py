@@ -91,3 +91,17 @@ def test_suffix_rules(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r[0] for r in df.select(T.suffix_tag(F.col("w"))).collect()]
     assert got == ["CD", "RB", "VBG", "VBD", "JJ", "JJ", "JJ", "JJ", "NN"]
+
+
+def test_json_lines_feed_and_placeholder(spark, tmp_path):
+    from topicmill.sources.reviews import read_corpus
+
+    path = tmp_path / "reviews.json"
+    path.write_text(
+        '{"review_id": "r1", "text": "The PIZZA was great, and the service wasn\'t slow!", "stars": 5}\n'
+        '{"review_id": "r2", "text": null}\n'
+        '{"review_id": "r3"}\n'
+        '{"review_id": "r4", "text": "They would have been there"}\n')
+    corpus = read_corpus(spark, str(path), schema="review_id string, text string")
+    got = {r["review_id"]: list(r["terms"]) for r in prepare_reviews(corpus, lexicon(spark)).collect()}
+    assert got == {"r1": ["pizza", "service", "wasn", "slow"], "r2": ["na"], "r3": ["na"], "r4": ["na"]}

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from .text import NOUN_TAG_MARK, is_noun
+from .text import NOUN_TAG_MARK
 
 
 def _sql_string(s: str) -> str:
@@ -101,4 +101,10 @@ def register_term_lookup(spark: SparkSession, terms: list[str], name: str = "ter
     spark.udf.register(name, lookup)
 
 
-__all__ = ["register_postagger", "register_term_lookup", "is_noun"]
+def register_sql_functions(spark: SparkSession, lexicon, vocabulary) -> None:
+    """Register ``postagger`` (from a cleaned lexicon) and ``termindicestowords`` (from a vocabulary)."""
+    if lexicon.inline:
+        register_postagger(spark, lexicon.words_by_tag)
+    else:
+        register_postagger(spark, None, {r["word"]: r["tag"] for r in lexicon.table.toLocalIterator()})
+    register_term_lookup(spark, vocabulary.terms)

@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ..functions import text as T
 from ..functions.hashing import TEST, TRAIN, random_split_label, split_label, unit_hash
 from ..sources.lexicon import Lexicon
-from .prepare import prepare_reviews
+from .prepare import prepare_reviews, spread_input
 
 # MLlib CountVectorizer's default vocabulary cap.
 DEFAULT_MAX_VOCAB = 262_144
@@ -82,8 +82,13 @@ class Vocabulary:
         return cls([r["term"] for r in rows], [int(r["term_count"]) for r in rows])
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        data = [(i, t, c) for i, (t, c) in enumerate(zip(self.terms, self.counts))]
-        return spark.createDataFrame(data, VOCAB_SCHEMA)
+        """The vocabulary as a DataFrame (built once per vocabulary and reused)."""
+        cached = self.__dict__.get("_frame")
+        if cached is None or cached.sparkSession is not spark:
+            data = [(i, t, c) for i, (t, c) in enumerate(zip(self.terms, self.counts))]
+            cached = spark.createDataFrame(data, VOCAB_SCHEMA)
+            self.__dict__["_frame"] = cached
+        return cached
 
 
 def vectorizer(vocab: Vocabulary, terms_col: str = "terms", out_col: str = "features") -> CountVectorizerModel:
@@ -154,7 +159,8 @@ def prepared_docs(reviews: DataFrame, lexicon: Lexicon | None, nouns_only: bool
                   train_share: float = TRAIN_SHARE) -> DataFrame:
     """Review rows (repeats included) with tokens, terms and split; the text column is dropped."""
     keep = [c for c in DOC_COLUMNS if c in reviews.columns]
-    prepared = prepare_reviews(reviews.select(*keep, "text"), lexicon, nouns_only=nouns_only, placeholder=placeholder)
+    prepared = prepare_reviews(spread_input(reviews.select(*keep, "text")), lexicon, nouns_only=nouns_only,
+                               placeholder=placeholder)
     return with_split(prepared.drop("text"), seed=seed, train_share=train_share)
 
 

@@ -16,6 +16,21 @@ from ..functions import text as T
 from ..sources.lexicon import Lexicon
 
 
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input read in fewer splits than the cluster has cores before text work.
+
+    Tokenising is CPU-bound per row; a feed stored in a few unsplittable files
+    would otherwise run it on a few cores. Inputs already read in at least
+    ``min_partitions`` splits (the norm for a large feed) pass through untouched.
+    """
+    if df.isStreaming:
+        return df
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def review_text(reviews: DataFrame, id_col: str = "review_id", text_col: str = "text",
                 filler: str = T.NULL_TEXT_FILLER) -> DataFrame:
     """Id and text of every review; a null text becomes ``filler``, ids are never filled."""

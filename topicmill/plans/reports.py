@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import TRAIN
-from ..functions.sql import register_postagger, register_term_lookup
+from ..functions.sql import register_sql_functions
 from ..operators import corpus as C
 from ..operators import prepare as P
 from ..operators import terms as TR
@@ -27,7 +27,7 @@ def review_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tokens(spark: SparkSession, data_dir: str, unicode: bool = False) -> DataFrame:
     """Lower-case word tokens of at least four characters, in order."""
-    reviews = Tables(spark, data_dir).reviews()
+    reviews = P.spread_input(Tables(spark, data_dir).reviews())
     return reviews.select("review_id", P.token_column(F.col("text"), unicode).alias("tokens"))
 
 
@@ -38,7 +38,7 @@ def review_tokens_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_stop_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens without Spark ML's English stop words, order and repeats kept."""
-    reviews = Tables(spark, data_dir).reviews()
+    reviews = P.spread_input(Tables(spark, data_dir).reviews())
     return P.with_tokens(reviews, "text").select("review_id", "tokens")
 
 
@@ -50,13 +50,13 @@ def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_token_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filtered token with its position and part-of-speech tag."""
     t = Tables(spark, data_dir)
-    return P.token_tags(P.with_tokens(t.reviews(), "text"), t.lexicon())
+    return P.token_tags(P.with_tokens(P.spread_input(t.reviews()), "text"), t.lexicon())
 
 
 def review_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun tokens per review row; rows left with no tokens get ['na']."""
     t = Tables(spark, data_dir)
-    docs = P.prepare_reviews(t.reviews(), t.lexicon(), terms_col="nouns")
+    docs = P.prepare_reviews(P.spread_input(t.reviews()), t.lexicon(), terms_col="nouns")
     return docs.select("review_id", "nouns")
 
 
@@ -64,15 +64,10 @@ def sql_topic_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers ``postagger`` and ``termindicestowords`` and applies ``postagger`` through SQL."""
     t = Tables(spark, data_dir)
     lex = t.lexicon()
-    if lex.inline:
-        register_postagger(spark, lex.words_by_tag)
-    else:
-        register_postagger(spark, None, {r["word"]: r["tag"] for r in lex.table.toLocalIterator()})
     corpus = C.build_corpus(t.reviews(), lex, persist=False)
-    register_term_lookup(spark, corpus.vocabulary.terms)
-    view = f"review_tokens_{abs(hash(data_dir)) % 10**8}"
-    P.with_tokens(t.reviews(), "text").select("review_id", "tokens").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT review_id, postagger(tokens) AS nouns FROM {view}")
+    register_sql_functions(spark, lex, corpus.vocabulary)
+    P.with_tokens(P.spread_input(t.reviews()), "text").select("review_id", "tokens").createOrReplaceTempView("review_filtered_tokens")
+    return spark.sql("SELECT review_id, postagger(tokens) AS nouns FROM review_filtered_tokens")
 
 
 def corpus_split(spark: SparkSession, data_dir: str, seed: int = C.SPLIT_SEED,
@@ -162,7 +157,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str,
                                    probabilities: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
-    docs = P.with_tokens(Tables(spark, data_dir).reviews(), "text")
+    docs = P.with_tokens(P.spread_input(Tables(spark, data_dir).reviews()), "text")
     return TR.length_quantiles(docs, list(probabilities))
 
 

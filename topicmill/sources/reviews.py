@@ -74,7 +74,7 @@ def read_corpus(
     path: str,
     id_col: str = "review_id",
     text_col: str = "text",
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     fmt: str | None = None,
 ) -> DataFrame:
     """Any document table reduced to its id and text columns (renamed review_id, text)."""
