@@ -25,8 +25,9 @@ from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, utc_date
 
 # Files picked up per micro-batch; bounds the size of each batch on a large backlog.
 MAX_FILES_PER_TRIGGER = 1
-# Event-time lateness tolerated by the day counts: records written up to this long before they load.
-DAILY_LATENESS = "400 days"
+# Event-time lateness tolerated by the day counts: records written up to 400 days before they load,
+# plus a week for writing times that run ahead of the load clock (the watermark follows the newest one).
+DAILY_LATENESS = "407 days"
 # Watermark on the load time used by de-duplication; the feed arrives in loaded_at order.
 DEDUP_WATERMARK = "1 day"
 
