@@ -141,3 +141,22 @@ def test_bad_parameters_are_rejected(fitted):
     for opt, kw in [("EM", dict(k=1)), ("EM", dict(alpha=1.0)), ("EM", dict(beta=0.9)), ("Online", dict(k=1))]:
         with pytest.raises(ValueError):
             L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, opt, iterations=1, **kw)
+
+
+def test_top_reviews_per_topic(spark, fitted):
+    corpus, models = fitted
+    tm = models["Online"]
+    mix = M.corpus_mixtures(tm, corpus, ["review_id"])
+    top = M.top_reviews_per_topic(mix, 3).collect()
+    by_topic: dict[int, list] = {}
+    for r in top:
+        by_topic.setdefault(r["topic"], []).append(r)
+    assert set(by_topic) == set(range(tm.k))
+    best = {}
+    for r in mix.where("has_terms").collect():
+        for t, v in enumerate(r["topic_distribution"]):
+            best.setdefault(t, []).append((-v, r["review_id"]))
+    for t, rows in by_topic.items():
+        rows.sort(key=lambda r: r["rank"])
+        want = sorted(set(best[t]))[:3]
+        assert [(-r["share"], r["review_id"]) for r in rows] == want

@@ -40,6 +40,21 @@ def topic_prior_term(tm: TopicModel, vectors: DataFrame) -> float:
     return float(tm.scorer().logLikelihood(vectors.limit(0)))
 
 
+def log_perplexity(tm: TopicModel, vectors: DataFrame, comparable: bool = False) -> float | None:
+    """Minus the bound per in-vocabulary token (None without tokens).
+
+    ``comparable=True`` leaves out the topic-prior term, so EM and Online
+    models can be ranked against each other.
+    """
+    n = token_count(vectors)
+    if n == 0:
+        return None
+    ll = log_likelihood(tm, vectors)
+    if comparable:
+        ll -= topic_prior_term(tm, vectors)
+    return -ll / n
+
+
 def training_log_likelihood(tm: TopicModel) -> float:
     """Log likelihood of the training tokens under the EM model's MAP estimates."""
     if not isinstance(tm.model, DistributedLDAModel):

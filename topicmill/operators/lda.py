@@ -164,6 +164,20 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
     return TopicModel(model, opt, k, alpha, beta, iterations, vocabulary, seconds, seed)
 
 
+def fit_em(vectors: DataFrame, vocabulary: Vocabulary, k: int = 20, alpha: float = 3.0, beta: float = 1.1,
+           iterations: int = 100, seed: int = SEED, **options) -> TopicModel:
+    """MAP expectation-maximisation LDA with symmetric priors (both must exceed 1)."""
+    return fit_topics(vectors, vocabulary, EM, k=k, alpha=alpha, beta=beta, iterations=iterations, seed=seed,
+                      **options)
+
+
+def fit_online(vectors: DataFrame, vocabulary: Vocabulary, k: int = 10, alpha: float = 0.1, beta: float = 0.1,
+               iterations: int = 100, seed: int = SEED, **options) -> TopicModel:
+    """Online variational Bayes LDA; ``alpha`` is the starting document prior, re-estimated by default."""
+    return fit_topics(vectors, vocabulary, ONLINE, k=k, alpha=alpha, beta=beta, iterations=iterations, seed=seed,
+                      **options)
+
+
 def label_terms(topics: DataFrame, vocab_df: DataFrame, indices_col: str = "term_indices",
                 out_col: str = "term_words") -> DataFrame:
     """Add the vocabulary word of every zero-based term index, in order.

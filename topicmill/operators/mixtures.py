@@ -11,7 +11,7 @@ rows never meet the category join.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.reviews import business_categories, utc_month
@@ -110,3 +110,17 @@ def user_profile(mixtures: DataFrame, k: int, min_reviews: int = 3) -> DataFrame
     per = per.where(F.col("reviews") >= min_reviews)
     return per.select("user_id", F.col("reviews").cast("long"), _share(k).alias("topic_share"),
                       argmax(_share(k)).alias("dominant_topic"))
+
+
+def top_reviews_per_topic(mixtures: DataFrame, n: int = 5) -> DataFrame:
+    """The n reviews with the largest share of each topic (exact copies collapse to one rank).
+
+    Ranks are dense over (share, review_id), so Spark limits each topic to n
+    ranks within every partition before the shuffle; only n candidates per
+    topic and partition move, however many reviews there are.
+    """
+    shares = mixtures.where("has_terms").where(F.col("review_id").isNotNull()).select(
+        "review_id", F.posexplode("topic_distribution").alias("topic", "share"))
+    w = Window.partitionBy("topic").orderBy(F.col("share").desc(), F.col("review_id").asc())
+    ranked = shares.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
+    return ranked.select(F.col("topic").cast("int"), F.col("rank").cast("int"), "review_id", "share").distinct()

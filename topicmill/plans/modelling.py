@@ -149,6 +149,13 @@ def user_topic_profile(spark: SparkSession, data_dir: str, optimizer: str = L.ON
     return M.user_profile(mix, tm.k, min_reviews)
 
 
+def topic_top_reviews(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, n: int = 5,
+                      **params) -> DataFrame:
+    """For each topic, the n reviews it dominates most: examples to read when naming a topic."""
+    mix, _ = _mixtures(spark, data_dir, optimizer, ["review_id"], **params)
+    return M.top_reviews_per_topic(mix, n)
+
+
 def topic_coherence(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     """Co-occurrence coherence of each topic's ten words over the training reviews."""
     corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
@@ -195,14 +202,21 @@ def topic_alignment(em: DataFrame, online: DataFrame) -> DataFrame:
 
 def model_save_and_score(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, path: str | None = None,
                          **params) -> DataFrame:
-    """Save model and vocabulary to a folder, load them back and score the test split with the copy."""
-    corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
+    """Save model and vocabulary to a folder, load them in a new session and score the test split there.
+
+    The new session reads only the saved folder and the reviews to score; the
+    training data and the fitted objects of the first session are not used.
+    """
+    _, tm = fit_on_tables(spark, data_dir, optimizer, **params)
     target = path or fresh_path(spark, "topic-model")
     L.save_topic_model(tm, target)
     tm.release()
-    loaded = L.load_topic_model(spark, target)
-    test = C.vectorize(corpus.docs.where(F.col("split") == TEST), loaded.vocabulary, corpus.terms_col)
-    return M.topic_mixtures(loaded, test, ["review_id"]).select("review_id", "topic_distribution")
+    fresh = spark.newSession()
+    loaded = L.load_topic_model(fresh, target)
+    t = Tables(fresh, data_dir)
+    test = C.prepared_docs(t.reviews(), t.lexicon()).where(F.col("split") == TEST)
+    return M.topic_mixtures(loaded, C.vectorize(test, loaded.vocabulary), ["review_id"]).select(
+        "review_id", "topic_distribution")
 
 
 def per_category_topic_models(spark: SparkSession, data_dir: str, min_reviews: int = 1000, k: int = 5,
