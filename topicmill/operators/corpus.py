@@ -125,7 +125,7 @@ def long_counts(vectors: DataFrame, keep: list[str], features: str = "features")
 class Corpus:
     """Prepared reviews with their split, the training vocabulary and the count vectors.
 
-    ``docs`` keeps the review columns needed downstream plus ``tokens``,
+    ``docs`` keeps the review columns needed downstream plus ``n_tokens``,
     ``terms`` and ``split``; the text itself is dropped once tokenised.
     """
 
@@ -157,11 +157,17 @@ DOC_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "loaded_a
 def prepared_docs(reviews: DataFrame, lexicon: Lexicon | None, nouns_only: bool = True,
                   placeholder: str | None = T.EMPTY_PLACEHOLDER, seed: int = SPLIT_SEED,
                   train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Review rows (repeats included) with tokens, terms and split; the text column is dropped."""
+    """Review rows (repeats included) with n_tokens, terms and split.
+
+    Only the terms that feed the model are kept as an array; the text and the
+    filtered token list are reduced to the token count, which keeps a
+    persisted corpus about half the size.
+    """
     keep = [c for c in DOC_COLUMNS if c in reviews.columns]
     prepared = prepare_reviews(spread_input(reviews.select(*keep, "text")), lexicon, nouns_only=nouns_only,
                                placeholder=placeholder)
-    return with_split(prepared.drop("text"), seed=seed, train_share=train_share)
+    slim = prepared.withColumn("n_tokens", F.size("tokens")).drop("text", "tokens")
+    return with_split(slim, seed=seed, train_share=train_share)
 
 
 def build_corpus(reviews: DataFrame, lexicon: Lexicon | None, nouns_only: bool = True,
@@ -184,7 +190,7 @@ def corpus_profile(docs: DataFrame, vocab_size: int) -> DataFrame:
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(is_train, 1)).alias("train_documents"),
         F.count(F.when(~is_train, 1)).alias("test_documents"),
-        F.count(F.when(F.size("tokens") == 0, 1)).alias("empty_documents"),
+        F.count(F.when(F.col("n_tokens") == 0, 1)).alias("empty_documents"),
         F.count(F.when(F.size(F.filter("terms", lambda t: t != T.EMPTY_PLACEHOLDER)) == 0, 1)).alias("_nf"),
         F.coalesce(F.sum(F.when(is_train, F.size("terms"))), F.lit(0)).cast("long").alias("train_tokens"),
     ).select(
