@@ -24,7 +24,7 @@ def tokens_of(spark, texts, stop=True):
 def test_tokenizer_cases(spark):
     texts = [
         "The PIZZA was great, and the service wasn't slow!",
-        "biz_photos http://yelp.com/2019",
+        "biz_photos http://menu.example.test/2019",
         "Café très délicieux Straße",
         "Couldn't doesn't",
         "ok",
@@ -35,7 +35,7 @@ def test_tokenizer_cases(spark):
     ]
     got = tokens_of(spark, texts, stop=False)
     assert got[0] == ["pizza", "great", "service", "wasn", "slow"]
-    assert got[1] == ["biz_photos", "http", "yelp", "2019"]
+    assert got[1] == ["biz_photos", "http", "menu", "example", "test", "2019"]
     assert got[2] == ["licieux", "stra"]
     assert got[3] == ["couldn", "doesn"]
     assert got[4] == [] and got[5] == [] and got[6] == [] and got[7] == []
