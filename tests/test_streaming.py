@@ -76,3 +76,25 @@ def test_daily_counts_equal_batch(spark, tmp_path):
             .select(F.to_date("date").alias("day"), F.explode(F.filter("nouns", lambda t: t != "na")).alias("term"))
             .groupBy("day", "term").agg(F.count("*").alias("term_count")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_topic_scoring_stream_matches_batch_scoring(spark, tmp_path):
+    from topicmill.operators import corpus as C
+    from topicmill.operators import mixtures as M
+
+    src, out, ck = (str(tmp_path / x) for x in ("feed", "out", "ck"))
+    lex = lexicon(spark)
+    history = spark.createDataFrame(feed_rows(0, 60), REVIEW_SCHEMA)
+    tm = S.fit_snapshot(spark, history, lex, F.lit(True), "Online", k=3, iterations=5)
+    later = feed_rows(100, 20)
+    land(spark, src, later[:10])
+    S.topic_scoring_stream(spark, src, tm, lex, out, ck)
+    land(spark, src, later[10:])
+    got = S.topic_scoring_stream(spark, src, tm, lex, out, ck)
+    assert got.count() == len(later)
+    batch = with_nouns(with_tokens(spark.createDataFrame(later, REVIEW_SCHEMA), "text"), lex, out_col="terms")
+    want = M.topic_mixtures(tm, C.vectorize(batch, tm.vocabulary), ["review_id", "loaded_at"])
+    a = sorted((r["review_id"], r["loaded_at"], tuple(r["topic_distribution"])) for r in got.collect())
+    b = sorted((r["review_id"], r["loaded_at"], tuple(r["topic_distribution"])) for r in want.collect())
+    assert [x[:2] for x in a] == [x[:2] for x in b]
+    assert all(abs(u - v) < 1e-9 for x, y in zip(a, b) for u, v in zip(x[2], y[2]))
