@@ -191,7 +191,7 @@ def corpus_profile(docs: DataFrame, vocab_size: int) -> DataFrame:
         F.count(F.when(is_train, 1)).alias("train_documents"),
         F.count(F.when(~is_train, 1)).alias("test_documents"),
         F.count(F.when(F.col("n_tokens") == 0, 1)).alias("empty_documents"),
-        F.count(F.when(F.size(F.filter("terms", lambda t: t != T.EMPTY_PLACEHOLDER)) == 0, 1)).alias("_nf"),
+        F.count(F.when(F.size("terms") == 0, 1)).alias("_nf"),
         F.coalesce(F.sum(F.when(is_train, F.size("terms"))), F.lit(0)).cast("long").alias("train_tokens"),
     ).select(
         "documents", "train_documents", "test_documents", "empty_documents",

@@ -110,7 +110,7 @@ SELECT count(*)::BIGINT AS documents,
        count(*) FILTER (WHERE split = 'train')::BIGINT AS train_documents,
        count(*) FILTER (WHERE split = 'test')::BIGINT AS test_documents,
        count(*) FILTER (WHERE len(tokens) = 0)::BIGINT AS empty_documents,
-       count(*) FILTER (WHERE len(list_filter(nouns, lambda x: x <> 'na')) = 0)::BIGINT AS noun_free_documents,
+       count(*) FILTER (WHERE len(nouns) = 0)::BIGINT AS noun_free_documents,
        coalesce(sum(len(nouns)) FILTER (WHERE split = 'train'), 0)::BIGINT AS train_tokens,
        (SELECT count(*) FROM vocab)::INT AS vocab_size
 FROM docs
