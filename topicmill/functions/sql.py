@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 from .text import NOUN_TAG_MARK
 
+# Most lexicon words broadcast to the SQL tagging function when the lexicon is too large to inline.
+MAX_BROADCAST_LEXICON = 2_000_000
+
 
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -102,9 +105,18 @@ def register_term_lookup(spark: SparkSession, terms: list[str], name: str = "ter
 
 
 def register_sql_functions(spark: SparkSession, lexicon, vocabulary) -> None:
-    """Register ``postagger`` (from a cleaned lexicon) and ``termindicestowords`` (from a vocabulary)."""
+    """Register ``postagger`` (from a cleaned lexicon) and ``termindicestowords`` (from a vocabulary).
+
+    A lexicon too large to inline is broadcast to the UDF only up to
+    ``MAX_BROADCAST_LEXICON`` words; larger ones are served by the DataFrame
+    path (``operators.prepare.with_nouns``), which joins instead.
+    """
     if lexicon.inline:
         register_postagger(spark, lexicon.words_by_tag)
     else:
-        register_postagger(spark, None, {r["word"]: r["tag"] for r in lexicon.table.toLocalIterator()})
+        rows = lexicon.table.limit(MAX_BROADCAST_LEXICON + 1).collect()
+        if len(rows) > MAX_BROADCAST_LEXICON:
+            raise ValueError(f"lexicon has more than {MAX_BROADCAST_LEXICON} words; tag with the DataFrame "
+                             "operators, which join the lexicon instead of broadcasting it")
+        register_postagger(spark, None, {r["word"]: r["tag"] for r in rows})
     register_term_lookup(spark, vocabulary.terms)
