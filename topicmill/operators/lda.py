@@ -101,10 +101,6 @@ class TopicModel:
     seed: int = SEED
     extra: dict = field(default_factory=dict)
 
-    @property
-    def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession()
-
     def scorer(self) -> LDAModel:
         """The model used for inference and bounds: EM's local copy is collected once and kept."""
         if not isinstance(self.model, DistributedLDAModel):
