@@ -160,3 +160,47 @@ def test_top_reviews_per_topic(spark, fitted):
         rows.sort(key=lambda r: r["rank"])
         want = sorted(set(best[t]))[:3]
         assert [(-r["share"], r["review_id"]) for r in rows] == want
+
+
+def test_profile_laws(spark, fitted, sf0001):
+    corpus, models = fitted
+    tm = models["Online"]
+    businesses = Tables(spark, sf0001).businesses()
+    keep = ["review_id", "business_id", "user_id", "stars", "date", "loaded_at", "split"]
+    mix = M.corpus_mixtures(tm, corpus, keep).cache()
+    n_with_terms = mix.where("has_terms").count()
+    prof = M.business_profile(mix, businesses, tm.k).collect()
+    assert sum(r["reviews"] for r in prof) == n_with_terms
+    for r in prof:
+        assert abs(sum(r["topic_share"]) - 1) < 1e-6 and r["reviews"] >= 1
+        assert r["dominant_topic"] == r["topic_share"].index(max(r["topic_share"]))
+    for r in M.category_profile(mix, businesses, tm.k).collect():
+        assert abs(sum(r["topic_share"]) - 1) < 1e-6 and r["businesses"] >= 1
+    for df, key in ((M.prevalence_by_month(mix, tm.k), "month"), (M.prevalence_by_stars(mix, tm.k), "stars")):
+        groups: dict = {}
+        for r in df.collect():
+            groups.setdefault(r[key], []).append(r)
+        for rows in groups.values():
+            assert len(rows) == tm.k and len({r["reviews"] for r in rows}) == 1
+            assert abs(sum(r["share"] for r in rows) - 1) < 1e-6
+    for r in M.user_profile(mix, tm.k, min_reviews=1).collect():
+        assert abs(sum(r["topic_share"]) - 1) < 1e-6
+    for r in M.dominant_topic(mix).collect():
+        assert r["topic"] is None or r["share"] >= 1 / tm.k - 1e-12
+    mix.unpersist()
+
+
+def test_coherence_is_exact_given_words(spark, fitted):
+    corpus, models = fitted
+    topics = L.describe_topics(models["Online"])
+    got = {r["topic"]: r["coherence"] for r in E.topic_coherence(topics, corpus.docs).collect()}
+    docs = [set(r["terms"]) for r in corpus.docs.where(F.col("split") == TRAIN).collect()]
+    for r in topics.collect():
+        ws = r["term_words"]
+        want = 0.0
+        for i in range(len(ws)):
+            for j in range(i):
+                d_j = sum(1 for d in docs if ws[j] in d)
+                d_ij = sum(1 for d in docs if ws[i] in d and ws[j] in d)
+                want += math.log((d_ij + 1) / d_j)
+        assert abs(got[r["topic"]] - want) < 1e-9
