@@ -84,14 +84,15 @@ def corpus_random_split(spark: SparkSession, data_dir: str, seed: int = C.SPLIT_
     return C.with_split(reviews, seed=seed, train_share=train_share, method="random")
 
 
-def _docs(spark: SparkSession, data_dir: str, nouns_only: bool = True) -> DataFrame:
+def corpus_docs(spark: SparkSession, data_dir: str, nouns_only: bool = True) -> DataFrame:
+    """Every review row prepared for modelling: terms (nouns by default), token count and split."""
     t = Tables(spark, data_dir)
     return C.prepared_docs(t.reviews(), t.lexicon(), nouns_only=nouns_only)
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str, max_size: int = C.DEFAULT_MAX_VOCAB) -> DataFrame:
     """Training-split nouns numbered by falling count, ties by term, capped at ``max_size``."""
-    docs = _docs(spark, data_dir)
+    docs = corpus_docs(spark, data_dir)
     return C.vocabulary_frame(docs.where(F.col("split") == TRAIN), "terms", max_size)
 
 
@@ -111,48 +112,48 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test-split noun occurrences and terms that the training vocabulary covers."""
-    docs = _docs(spark, data_dir)
+    docs = corpus_docs(spark, data_dir)
     vocab = C.vocabulary_frame(docs.where(F.col("split") == TRAIN), "terms")
     return C.heldout_coverage(docs, vocab)
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency, occurrences and idf of every noun term."""
-    return C.term_document_frequency(_docs(spark, data_dir))
+    return C.term_document_frequency(corpus_docs(spark, data_dir))
 
 
 def corpus_slice_profile(spark: SparkSession, data_dir: str,
                          fractions: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8, 1.0)) -> DataFrame:
     """Documents and vocabulary size on nested hash slices of growing size."""
-    return C.slice_profile(_docs(spark, data_dir), list(fractions))
+    return C.slice_profile(corpus_docs(spark, data_dir), list(fractions))
 
 
 def business_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return TR.business_top_terms(_docs(spark, data_dir), n)
+    return TR.business_top_terms(corpus_docs(spark, data_dir), n)
 
 
 def city_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return TR.city_top_terms(_docs(spark, data_dir), Tables(spark, data_dir).businesses(), n)
+    return TR.city_top_terms(corpus_docs(spark, data_dir), Tables(spark, data_dir).businesses(), n)
 
 
 def category_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return TR.category_top_terms(_docs(spark, data_dir), Tables(spark, data_dir).businesses(), n)
+    return TR.category_top_terms(corpus_docs(spark, data_dir), Tables(spark, data_dir).businesses(), n)
 
 
 def monthly_term_trends(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return TR.monthly_term_trends(_docs(spark, data_dir), n)
+    return TR.monthly_term_trends(corpus_docs(spark, data_dir), n)
 
 
 def star_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.star_term_lift(_docs(spark, data_dir))
+    return TR.star_term_lift(corpus_docs(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.approx_vocabulary_size(_docs(spark, data_dir))
+    return TR.approx_vocabulary_size(corpus_docs(spark, data_dir))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return TR.top_terms_overall(_docs(spark, data_dir), n)
+    return TR.top_terms_overall(corpus_docs(spark, data_dir), n)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str,
