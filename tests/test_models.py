@@ -204,3 +204,25 @@ def test_coherence_is_exact_given_words(spark, fitted):
                 d_ij = sum(1 for d in docs if ws[i] in d and ws[j] in d)
                 want += math.log((d_ij + 1) / d_j)
         assert abs(got[r["topic"]] - want) < 1e-9
+
+
+def test_plug_in_equals_brute_force(spark, fitted):
+    import numpy as np
+
+    corpus, models = fitted
+    tm = models["Online"]
+    phi = np.zeros((tm.k, corpus.vocabulary.size))
+    for r in L.topic_term_matrix(tm).collect():
+        phi[r["topic"], r["term_index"]] = r["weight"]
+    scored = tm.scorer().transform(corpus.vectors()).select("split", "features", "topicDistribution").collect()
+    want = {}
+    for r in scored:
+        f, theta = r["features"], r["topicDistribution"].toArray()
+        if f.numNonzeros() == 0:
+            continue
+        p = theta @ phi[:, f.indices]
+        ll, n = want.get(r["split"], (0.0, 0))
+        want[r["split"]] = (ll + float(np.sum(f.values * np.log(p))), n + int(f.values.sum()))
+    for s, opt, value, n in E.plug_in_rows(tm, corpus):
+        ll, n2 = want[s]
+        assert n == n2 and abs(value - (-ll / n2)) <= 1e-9 * abs(value)
