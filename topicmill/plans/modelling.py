@@ -8,6 +8,7 @@ unless parameters say otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,15 +226,19 @@ def per_category_topic_models(spark: SparkSession, data_dir: str, min_reviews: i
     t = Tables(spark, data_dir)
     docs = C.prepared_docs(t.reviews(), t.lexicon()).where(F.col("split") == TRAIN)
     cats = business_categories(t.businesses())
-    in_cat = docs.join(cats, "business_id")
+    in_cat = docs.join(cats, "business_id").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = in_cat.groupBy("category").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_reviews)
     qualifying = sorted(r["category"] for r in sizes.collect())
     schema = "category string, topic int, term_words array<string>, term_weights array<double>"
     out = spark.createDataFrame([], schema)
-    for cat in qualifying:
-        rows = in_cat.where(F.col("category") == cat)
-        vocab = C.Vocabulary.collect(C.vocabulary_frame(rows, "terms"))
-        tm = L.fit_topics(C.vectorize(rows, vocab, "terms"), vocab, L.ONLINE, k=k, **params)
-        topics = L.describe_topics(tm).select(F.lit(cat).alias("category"), "topic", "term_words", "term_weights")
-        out = out.unionByName(spark.createDataFrame(topics.collect(), schema))
+    try:
+        for cat in qualifying:
+            rows = in_cat.where(F.col("category") == cat)
+            vocab = C.Vocabulary.collect(C.vocabulary_frame(rows, "terms"))
+            tm = L.fit_topics(C.vectorize(rows, vocab, "terms"), vocab, L.ONLINE, k=k, **params)
+            topics = L.describe_topics(tm).select(F.lit(cat).alias("category"), "topic", "term_words",
+                                                  "term_weights")
+            out = out.unionByName(spark.createDataFrame(topics.collect(), schema))
+    finally:
+        in_cat.unpersist()
     return out
