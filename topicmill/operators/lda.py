@@ -205,10 +205,15 @@ def describe_topics(tm: TopicModel, n_terms: int = N_TERMS) -> DataFrame:
 
 
 def topic_term_matrix(tm: TopicModel) -> DataFrame:
-    """Every topic's full term distribution in long form: topic, term_index, term, weight (k x V rows)."""
+    """Every topic's full term distribution in long form: topic, term_index, term, weight (k x V rows).
+
+    The distributions come from the local form of the model (k x V doubles,
+    bounded by the vocabulary cap), so EM needs no per-partition queues as long
+    as the vocabulary; the k rows are spread before they are exploded.
+    """
     spark = SparkSession.getActiveSession()
     v = tm.vocabulary.size
-    full = tm.model.describeTopics(v).repartition(max(1, tm.k))
+    full = tm.scorer().describeTopics(v).repartition(max(1, tm.k))
     long = full.select(
         F.col("topic").cast("int").alias("topic"),
         F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"), F.col("termWeights").alias("weight"))),
