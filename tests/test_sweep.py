@@ -78,3 +78,21 @@ def test_em_sweep_rejects_small_priors_before_fitting(spark, corpus, tmp_path):
     with pytest.raises(ValueError):
         S.run_sweep(corpus, [Run(1, 1.5, 1.1, 3, 2), Run(2, 0.5, 1.1, 3, 2)], "EM", str(tmp_path / "s"))
     assert not (tmp_path / "s").exists()
+
+
+def test_empty_test_split_gives_null_scores(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    corpus = C.build_corpus(t.reviews(), t.lexicon(), train_share=1.0)
+    res = S.run_sweep(corpus, RUNS[:1], "Online", str(tmp_path / "s"), evaluate=True)
+    rec = res.records[0]
+    assert rec["test_log_likelihood"] is None and rec["test_log_perplexity"] is None
+    assert rec["train_log_likelihood"] is not None and rec["train_log_perplexity"] > 0
+    corpus.release()
+
+
+def test_empty_vocabulary_is_rejected(spark):
+    df = spark.createDataFrame([("r1", "ok"), ("r2", None)], "review_id string, text string")
+    corpus = C.build_corpus(df, None, nouns_only=False)
+    assert corpus.vocabulary.size == 0
+    with pytest.raises(ValueError):
+        corpus.vectors()
