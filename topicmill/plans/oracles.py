@@ -49,7 +49,7 @@ GROUP BY w
 """
 
 
-def _nouns_ctes(placeholder: bool = True) -> str:
+def nouns_ctes(placeholder: bool = True) -> str:
     """CTEs base(rid, review columns, tokens, split) and docs(rid, ..., nouns)."""
     empty = "['na']" if placeholder else "[]::VARCHAR[]"
     return f"""
@@ -83,21 +83,21 @@ REVIEW_STOP_WORDS_REMOVED_SQL = f"SELECT review_id, {FILTERED} AS tokens FROM re
 LEXICON_LOAD_SQL = LEXICON_SQL
 
 REVIEW_TOKEN_TAGS_SQL = f"""
-WITH {_nouns_ctes()}
+WITH {nouns_ctes()}
 SELECT base.review_id, (tagged.pos - 1)::INT AS position, tagged.token, tagged.tag
 FROM tagged JOIN base USING (rid)
 """
 
-REVIEW_NOUNS_SQL = f"WITH {_nouns_ctes()} SELECT review_id, nouns FROM docs"
+REVIEW_NOUNS_SQL = f"WITH {nouns_ctes()} SELECT review_id, nouns FROM docs"
 
-SQL_TOPIC_FUNCTIONS_SQL = f"WITH {_nouns_ctes(placeholder=False)} SELECT review_id, nouns FROM docs"
+SQL_TOPIC_FUNCTIONS_SQL = f"WITH {nouns_ctes(placeholder=False)} SELECT review_id, nouns FROM docs"
 
 CORPUS_SPLIT_SQL = f"SELECT review_id, {SPLIT} AS split FROM reviews"
 
-TRAINING_VOCABULARY_SQL = f"WITH {_nouns_ctes()} SELECT term_index, term, term_count FROM vocab"
+TRAINING_VOCABULARY_SQL = f"WITH {nouns_ctes()} SELECT term_index, term, term_count FROM vocab"
 
 REVIEW_TERM_COUNTS_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 occ AS (SELECT rid, review_id, split, unnest(nouns) AS term FROM docs)
 SELECT review_id, split, term_index, count(*)::BIGINT AS count
 FROM occ JOIN vocab USING (term)
@@ -105,7 +105,7 @@ GROUP BY rid, review_id, split, term_index
 """
 
 CORPUS_PROFILE_SQL = f"""
-WITH {_nouns_ctes()}
+WITH {nouns_ctes()}
 SELECT count(*)::BIGINT AS documents,
        count(*) FILTER (WHERE split = 'train')::BIGINT AS train_documents,
        count(*) FILTER (WHERE split = 'test')::BIGINT AS test_documents,
@@ -117,7 +117,7 @@ FROM docs
 """
 
 HELDOUT_VOCABULARY_COVERAGE_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 occ AS (SELECT unnest(nouns) AS term FROM docs WHERE split = 'test'),
 per AS (SELECT term, count(*) AS n FROM occ GROUP BY term)
 SELECT coalesce(sum(n), 0)::BIGINT AS test_tokens,
@@ -130,7 +130,7 @@ FROM per
 """
 
 TERM_DOCUMENT_FREQUENCY_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 occ AS (SELECT rid, unnest(nouns) AS term FROM docs),
 real AS (SELECT * FROM occ WHERE term <> 'na')
 SELECT term, count(DISTINCT rid)::BIGINT AS doc_freq, count(*)::BIGINT AS term_count,
@@ -139,7 +139,7 @@ FROM real GROUP BY term
 """
 
 CORPUS_SLICE_PROFILE_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 g AS (SELECT *, ('0x' || substr(md5('2:' || coalesce(review_id, '')), 1, 8))::BIGINT / 4294967296.0 AS h FROM docs),
 fr AS (SELECT unnest([0.2, 0.4, 0.6, 0.8, 1.0])::DOUBLE AS fraction)
 SELECT fraction,
@@ -153,7 +153,7 @@ FROM fr
 
 def _top_terms(key_sql: str, key_name: str, n: int, source: str = "docs", extra: str = "") -> str:
     return f"""
-WITH {_nouns_ctes()}{extra},
+WITH {nouns_ctes()}{extra},
 occ AS (SELECT {key_sql} AS {key_name}, unnest(list_filter(nouns, lambda x: x <> 'na')) AS term FROM {source}),
 counts AS (SELECT {key_name}, term, count(*) AS term_count FROM occ WHERE {key_name} IS NOT NULL
            GROUP BY {key_name}, term),
@@ -184,7 +184,7 @@ cats AS (SELECT DISTINCT business_id, c AS category
 docs_cat AS (SELECT docs.*, cats.category FROM docs JOIN cats USING (business_id))""")
 
 MONTHLY_TERM_TRENDS_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 occ AS (SELECT date_trunc('month', date AT TIME ZONE 'UTC')::DATE AS month,
                unnest(list_filter(nouns, lambda x: x <> 'na')) AS term
         FROM docs WHERE date IS NOT NULL),
@@ -196,7 +196,7 @@ SELECT month, rank::INT AS rank, term, term_count::BIGINT AS term_count, share F
 """
 
 STAR_TERM_LIFT_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 occ AS (SELECT stars, unnest(list_filter(nouns, lambda x: x <> 'na')) AS term FROM docs WHERE stars IN (1, 5)),
 per AS (SELECT term, count(*) FILTER (WHERE stars = 1)::BIGINT AS count_1,
                count(*) FILTER (WHERE stars = 5)::BIGINT AS count_5
@@ -208,7 +208,7 @@ FROM per, tot
 """
 
 APPROX_TOP_TERMS_SQL = f"""
-WITH {_nouns_ctes()},
+WITH {nouns_ctes()},
 counts AS (SELECT term, count(*) AS c FROM (SELECT unnest(list_filter(nouns, lambda x: x <> 'na')) AS term FROM docs)
            GROUP BY term)
 SELECT rank::INT AS rank, term, c::DOUBLE AS approx_count
