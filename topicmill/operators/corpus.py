@@ -217,20 +217,34 @@ def heldout_coverage(docs: DataFrame, vocab_df: DataFrame) -> DataFrame:
     )
 
 
+def term_runs(terms: Column) -> Column:
+    """``array<struct<term, c>>``: each distinct term of a list with its number of occurrences.
+
+    The list is sorted and cut into runs of equal terms (n log n per row), so a
+    document's own counts come out without a shuffle or a per-term rescan.
+    """
+    s = F.array_sort(terms)
+    n = F.size(s)
+    starts = F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1),
+                                     lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda st, j: F.struct(
+        F.get(s, st).alias("term"), (F.coalesce(F.get(starts, j + 1), n) - st).alias("c")))
+
+
 def term_document_frequency(docs: DataFrame, terms_col: str = "terms",
                             ignore: str | None = T.EMPTY_PLACEHOLDER) -> DataFrame:
     """Per term: rows containing it, total occurrences and idf = ln((N + 1) / (doc_freq + 1)).
 
-    N is one scalar aggregate; the two per-term counts are partial aggregations
-    joined on the term.
+    One pass over the corpus: every row emits each of its distinct terms once
+    with its count, and a single partial aggregation per term gives both the
+    document frequency and the occurrences. N is one scalar count.
     """
     n_docs = docs.count()
     terms = F.col(terms_col) if ignore is None else F.filter(terms_col, lambda t: t != ignore)
-    doc_freq = docs.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"))
-    occurrences = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("term_count"))
-    return doc_freq.join(occurrences, "term").select(
+    stats = docs.select(F.inline(term_runs(terms))).groupBy("term").agg(
+        F.count(F.lit(1)).alias("doc_freq"), F.sum("c").alias("term_count"))
+    return stats.select(
         "term", F.col("doc_freq").cast("long"), F.col("term_count").cast("long"),
         F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + 1)).alias("idf"),
     )
