@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or write intermediate tables do so under the folder the
 cluster names in ``spark.checkpoint.dir``, which must be shared storage on a
-cluster (HDFS, S3, ...). Nothing here falls back to a machine-local folder.
+cluster (HDFS, S3, ...). Where it is unset, a folder in the warehouse serves, which
+is shared too. Nothing here falls back to a machine's temporary folder.
 """
 
 from __future__ import annotations
@@ -15,14 +16,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the warehouse when it is unset."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage before running this job"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return root.rstrip("/")
 
 
