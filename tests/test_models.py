@@ -41,7 +41,6 @@ def test_planted_topics_are_recovered(spark, optimizer, params):
     tm = L.fit_topics(vectors, vocab, optimizer, k=3, iterations=20, num_partitions=1, **params)
     got = {frozenset(r["term_words"][:5]) for r in L.describe_topics(tm).collect()}
     assert got == {frozenset(g) for g in GROUPS}
-    tm.release()
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +51,6 @@ def fitted(spark, sf0001):
               for opt in ("EM", "Online")}
     yield corpus, models
     for tm in models.values():
-        tm.release()
 
 
 @pytest.mark.parametrize("optimizer", ["EM", "Online"])

@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ..functions import text as T
 from ..functions.hashing import TEST, TRAIN, random_split_label, split_label, unit_hash
+from ..session import staged
 from ..sources.lexicon import Lexicon
 from .prepare import prepare_reviews, spread_input
 
@@ -50,17 +51,62 @@ def with_split(df: DataFrame, id_col: str = "review_id", seed: int = SPLIT_SEED,
     raise ValueError(f"unknown split method {method!r}; use 'hash' or 'random'")
 
 
+def first_terms(terms: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest ``term`` values (byte order, all distinct), found without sorting all in one task.
+
+    The terms are counted by their first character, then those around the cut by their
+    second, and so on, until the n-th term is known.
+    """
+    prefix, taken = "", None
+    while True:
+        inside = terms.where(F.col("term").startswith(prefix))
+        at = len(prefix) + 1
+        sizes = inside.groupBy(F.substring("term", at, 1).alias("next")).agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in sorted(sizes, key=lambda r: r["next"]):
+            if r["n"] >= n:
+                if r["n"] == n or not r["next"]:
+                    last = prefix + r["next"]
+                    found = F.col("term").startswith(last) if r["next"] else F.col("term") == prefix
+                    return terms.where((F.col("term") < last) | found)
+                prefix += r["next"]
+                break
+            n -= r["n"]
+        else:
+            return terms
+
+
+def top_terms(counts: DataFrame, max_size: int) -> DataFrame:
+    """The ``max_size`` rows of ``counts`` (term, term_count) with the largest counts, ties by term.
+
+    How many terms share each count tells the count at which the cut falls; only the terms
+    tied there need an order. ``counts`` is read several times, so it should be a stored table.
+    """
+    left = int(max_size)
+    sizes = counts.groupBy("term_count").agg(F.count(F.lit(1)).alias("n")).collect()
+    for r in sorted(sizes, key=lambda r: -r["term_count"]):
+        if r["n"] > left:
+            above = counts.where(F.col("term_count") > r["term_count"])
+            tied = counts.where(F.col("term_count") == r["term_count"])
+            return above.unionByName(first_terms(tied, left)) if left else above
+        left -= r["n"]
+    return counts
+
+
 def vocabulary_frame(docs: DataFrame, terms_col: str = "terms", max_size: int = DEFAULT_MAX_VOCAB) -> DataFrame:
     """Terms of ``docs`` numbered by falling count, ties by term (byte order), capped at ``max_size``.
 
-    The count is a partial aggregation (hot terms fold map-side); only the top
-    ``max_size`` rows reach the single-partition numbering step.
+    The count is a partial aggregation (hot terms fold map-side); the single-partition
+    numbering step gets ``max_size`` rows at most, however many partitions there are.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
     counts = docs.select(F.explode(terms_col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
+    return numbered_terms(top_terms(staged(counts, "term-counts"), max_size))
+
+
+def numbered_terms(top: DataFrame) -> DataFrame:
+    """``top`` (term, term_count) with ``term_index`` from 0 by falling count, ties by term."""
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    top = counts.orderBy(*order).limit(int(max_size))
     numbered = top.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     return numbered.select("term_index", "term", F.col("term_count").cast("long"))
 
@@ -200,11 +246,16 @@ def corpus_profile(docs: DataFrame, vocab_size: int) -> DataFrame:
     )
 
 
-def heldout_coverage(docs: DataFrame, vocab_df: DataFrame) -> DataFrame:
-    """How much of the test split's term occurrences the training vocabulary covers."""
-    test_terms = docs.where(F.col("split") == TEST).select(F.explode("terms").alias("term"))
-    per_term = test_terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    marked = per_term.join(vocab_df.select("term", F.lit(True).alias("known")), "term", "left")
+def heldout_coverage(docs: DataFrame, terms_col: str = "terms", max_size: int = DEFAULT_MAX_VOCAB) -> DataFrame:
+    """How much of the test split's term occurrences the training vocabulary covers.
+
+    One pass over the corpus counts each term in both splits.
+    """
+    rows = docs.select("split", F.explode(terms_col).alias("term"))
+    counts = staged(rows.groupBy("term").agg(
+        F.count_if(F.col("split") == TRAIN).alias("term_count"), F.count_if(F.col("split") == TEST).alias("n")), "term-counts")
+    vocab = top_terms(counts.where("term_count > 0").select("term", "term_count"), max_size)
+    marked = counts.where("n > 0").join(vocab.select("term", F.lit(True).alias("known")), "term", "left")
     return marked.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("test_tokens"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).cast("long").alias("covered_tokens"),
@@ -217,33 +268,21 @@ def heldout_coverage(docs: DataFrame, vocab_df: DataFrame) -> DataFrame:
     )
 
 
-def term_runs(terms: Column) -> Column:
-    """``array<struct<term, c>>``: each distinct term of a list with its number of occurrences.
-
-    The list is sorted and cut into runs of equal terms (n log n per row), so a
-    document's own counts come out without a shuffle or a per-term rescan.
-    """
-    s = F.array_sort(terms)
-    n = F.size(s)
-    starts = F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1),
-                                     lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda st, j: F.struct(
-        F.get(s, st).alias("term"), (F.coalesce(F.get(starts, j + 1), n) - st).alias("c")))
-
-
 def term_document_frequency(docs: DataFrame, terms_col: str = "terms",
                             ignore: str | None = T.EMPTY_PLACEHOLDER) -> DataFrame:
     """Per term: rows containing it, total occurrences and idf = ln((N + 1) / (doc_freq + 1)).
 
-    One pass over the corpus: every row emits each of its distinct terms once
-    with its count, and a single partial aggregation per term gives both the
-    document frequency and the occurrences. N is one scalar count.
+    Each row's terms are sorted, so a term's first occurrence in the row is the one that
+    differs from its predecessor; one partial aggregation then gives both counts.
     """
     n_docs = docs.count()
     terms = F.col(terms_col) if ignore is None else F.filter(terms_col, lambda t: t != ignore)
-    stats = docs.select(F.inline(term_runs(terms))).groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("c").alias("term_count"))
+    ordered = docs.select(F.sort_array(terms).alias("_terms"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "_terms")
+    marked = F.zip_with("_terms", before, lambda t, b: F.struct(t.alias("term"), (~t.eqNullSafe(b)).alias("first")))
+    # the outer form adds no filter that would sort the list again
+    rows = ordered.select(F.explode_outer(marked).alias("t")).select("t.term", "t.first").where("term is not null")
+    stats = rows.groupBy("term").agg(F.count_if("first").alias("doc_freq"), F.count(F.lit(1)).alias("term_count"))
     return stats.select(
         "term", F.col("doc_freq").cast("long"), F.col("term_count").cast("long"),
         F.log(F.lit(float(n_docs + 1)) / (F.col("doc_freq") + 1)).alias("idf"),

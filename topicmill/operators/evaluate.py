@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import DistributedLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +56,9 @@ def log_perplexity(tm: TopicModel, vectors: DataFrame, comparable: bool = False)
 
 def training_log_likelihood(tm: TopicModel) -> float:
     """Log likelihood of the training tokens under the EM model's MAP estimates."""
-    if not isinstance(tm.model, DistributedLDAModel):
+    if "training_log_likelihood" not in tm.extra:
         raise ValueError("the training log likelihood exists only for EM models")
-    return float(tm.model.trainingLogLikelihood())
+    return tm.extra["training_log_likelihood"]
 
 
 def split_bounds(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[str, float | None, int]]:

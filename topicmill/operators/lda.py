@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from ..session import ensure_checkpoint_dir
+from ..session import checkpoint_root, fresh_path
 from ..sources import fs
 from .corpus import Vocabulary, vector_nnz
 
@@ -102,19 +102,8 @@ class TopicModel:
     extra: dict = field(default_factory=dict)
 
     def scorer(self) -> LDAModel:
-        """The model used for inference and bounds: EM's local copy is collected once and kept."""
-        if not isinstance(self.model, DistributedLDAModel):
-            return self.model
-        if "local" not in self.extra:
-            self.extra["local"] = self.model.toLocal()
-        return self.extra["local"]
-
-    def release(self) -> None:
-        """Remove the checkpoint files this model's EM fit wrote (none for Online)."""
-        if isinstance(self.model, DistributedLDAModel):
-            spark = SparkSession.getActiveSession()
-            for path in self.model.getCheckpointFiles():
-                fs.delete(spark, path)
+        """The model used for inference and bounds."""
+        return self.model
 
 
 def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: int | None = None,
@@ -136,7 +125,6 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
     iterations = int(d["iterations"] if iterations is None else iterations)
     check_params(opt, k, alpha, beta, iterations)
     spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
     lda = LDA(
         k=k, maxIter=iterations, seed=seed, featuresCol=features,
         optimizer="em" if opt == EM else "online",
@@ -145,6 +133,10 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
         subsamplingRate=subsampling_rate, learningOffset=learning_offset, learningDecay=learning_decay,
         optimizeDocConcentration=optimize_doc_concentration,
     )
+    # the fit checkpoints to a folder of its own, which goes once all that needs the graph is known
+    checkpoints = fresh_path(spark, "fit-checkpoints")
+    spark.sparkContext.setCheckpointDir(checkpoints)
+    extra = {}
     data = vectors
     owned = None
     if not prepared:
@@ -154,10 +146,15 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
         start = time.monotonic()
         model = lda.fit(data)
         seconds = max(time.monotonic() - start, 0.0)
+        if isinstance(model, DistributedLDAModel):
+            extra["training_log_likelihood"] = float(model.trainingLogLikelihood())
+            model = model.toLocal()
     finally:
         if owned is not None:
             owned.unpersist()
-    return TopicModel(model, opt, k, alpha, beta, iterations, vocabulary, seconds, seed)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        fs.delete(spark, checkpoints)
+    return TopicModel(model, opt, k, alpha, beta, iterations, vocabulary, seconds, seed, extra)
 
 
 def fit_em(vectors: DataFrame, vocabulary: Vocabulary, k: int = 20, alpha: float = 3.0, beta: float = 1.1,
@@ -235,7 +232,7 @@ def fitted_prior(tm: TopicModel) -> DataFrame:
 def save_topic_model(tm: TopicModel, path: str) -> None:
     """Save the model and its vocabulary together under ``path`` (model/ and vocabulary/)."""
     spark = SparkSession.getActiveSession()
-    model = tm.model.toLocal() if isinstance(tm.model, DistributedLDAModel) else tm.model
+    model = tm.model
     model.write().overwrite().save(f"{path}/model")
     tm.vocabulary.frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
     meta = [(tm.optimizer, tm.k, tm.alpha, tm.beta, tm.iterations, tm.seed)]

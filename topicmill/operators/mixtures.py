@@ -103,7 +103,7 @@ def user_profile(mixtures: DataFrame, k: int, min_reviews: int = 3) -> DataFrame
     """Mean mixture per author; one review id counts once per author (its latest load)."""
     rows = mixtures.where("has_terms")
     with_id = rows.where(F.col("review_id").isNotNull()).groupBy("user_id", "review_id").agg(
-        F.max_by("topic_distribution", "loaded_at").alias("topic_distribution"))
+        F.max_by("topic_distribution", F.struct("loaded_at", "topic_distribution")).alias("topic_distribution"))
     no_id = rows.where(F.col("review_id").isNull()).select("user_id", "review_id", "topic_distribution")
     latest = with_id.unionByName(no_id)
     per = latest.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"), *mean_array("topic_distribution", k))

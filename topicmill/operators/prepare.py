@@ -63,28 +63,24 @@ def _with_nouns_joined(df: DataFrame, table: DataFrame, tokens_col: str, out_col
                        placeholder: str | None) -> DataFrame:
     """Noun selection for a lexicon too large to inline: explode, join, regroup per row.
 
-    Only the distinct tokens of the corpus meet the lexicon (the distinct is
-    pre-aggregated per partition, so hot tokens cost nothing extra); the noun
-    words found that way then filter the exploded tokens through a semi join,
-    which adaptive execution splits for hot tokens.
+    Each row gets its number once and keeps it through one lineage. The other columns
+    travel with the first token only, so a text isn't copied for every word. Rows
+    without tokens explode to one row without a token, and come back as they were.
     """
-    rowed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rowed.select("_row", F.posexplode(tokens_col).alias("_pos", "_token"))
-    vocab = exploded.select(F.col("_token").alias("word")).distinct()
-    tagged_vocab = vocab.join(table, "word", "left").select(
-        "word", F.coalesce(F.col("tag"), T.suffix_tag(F.col("word"))).alias("_tag")
-    )
-    noun_words = tagged_vocab.where(T.is_noun_tag(F.col("_tag"))).select(F.col("word").alias("_token"))
-    nouns = (
-        exploded.join(noun_words, "_token", "left_semi")
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", "_token"))).alias("_pairs"))
-        .select("_row", F.col("_pairs._token").alias("_nouns"))
-    )
-    joined = rowed.join(nouns, "_row", "left").withColumn("_nouns", F.coalesce("_nouns", T.empty_tokens()))
-    return joined.withColumn(out_col, T.mark_empty(F.col(tokens_col), F.col("_nouns"), placeholder)).drop(
-        "_row", "_nouns"
+    numbered = df.select("*", F.monotonically_increasing_id().alias("_row"))
+    flat = numbered.select("_row", F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_cols"),
+                           F.posexplode_outer(tokens_col).alias("_pos", "_token"))
+    first = F.coalesce("_pos", F.lit(0)) == 0
+    flat = flat.select("_row", "_pos", "_token", F.when(first, F.col("_cols")).alias("_cols"))
+    tags = table.select(F.col("word").alias("_token"), F.col("tag").alias("_tag"))
+    noun = T.is_noun_tag(F.coalesce(F.col("_tag"), T.suffix_tag(F.col("_token"))))
+    back = (
+        flat.join(tags, "_token", "left").groupBy("_row")
+        .agg(F.first("_cols", ignorenulls=True).alias("_cols"),
+             F.sort_array(F.collect_list(F.when(noun, F.struct("_pos", "_token")))).alias("_nouns"))
+        .select("_cols.*", F.col("_nouns._token").alias("_nouns"))
     )
+    return back.withColumn(out_col, T.mark_empty(F.col(tokens_col), F.col("_nouns"), placeholder)).drop("_nouns")
 
 
 def token_tags(df: DataFrame, lexicon: Lexicon, id_col: str = "review_id", tokens_col: str = "tokens") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import EMPTY_PLACEHOLDER
+from ..session import staged
 from ..sources.reviews import business_categories, clean_city, utc_month
 
 
@@ -55,12 +56,15 @@ def category_top_terms(docs: DataFrame, businesses: DataFrame, n: int = 20) -> D
 
 
 def monthly_term_trends(docs: DataFrame, n: int = 20) -> DataFrame:
-    counts = term_counts_by(docs, utc_month(F.col("date")), "month")
-    totals = Window.partitionBy("month")
-    with_share = counts.withColumn("share", F.col("term_count") / F.sum("term_count").over(totals))
-    w = Window.partitionBy("month").orderBy(F.col("term_count").desc(), F.col("term").asc())
-    return (with_share.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("month", F.col("rank").cast("int"), "term", F.col("term_count").cast("long"), "share"))
+    """The n most frequent terms of each month with their share of the month's terms.
+
+    Months' totals are aggregated apart from the ranking, which keeps n terms a task
+    before it shuffles; so no task gets all terms of a month.
+    """
+    counts = staged(term_counts_by(docs, utc_month(F.col("date")), "month"), "monthly-terms")
+    totals = counts.groupBy("month").agg(F.sum("term_count").alias("total"))
+    return (top_n(counts, "month", n).join(F.broadcast(totals), "month")
+            .select("month", "rank", "term", "term_count", (F.col("term_count") / F.col("total")).alias("share")))
 
 
 def star_term_lift(docs: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
@@ -70,6 +74,7 @@ def star_term_lift(docs: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
         F.sum(F.when(F.col("stars") == low, F.col("term_count")).otherwise(0)).cast("long").alias("count_1"),
         F.sum(F.when(F.col("stars") == high, F.col("term_count")).otherwise(0)).cast("long").alias("count_5"),
     )
+    per_term = staged(per_term, "star-terms")
     totals = per_term.agg(F.sum("count_1").alias("n1"), F.sum("count_5").alias("n5"),
                           F.count(F.lit(1)).alias("v")).first()
     n1, n5, v = int(totals["n1"] or 0), int(totals["n5"] or 0), int(totals["v"] or 0)

@@ -47,7 +47,6 @@ def em_long_fit_checkpointed(spark: SparkSession, data_dir: str, iterations: int
     """A long EM fit, checkpointed every 10 iterations; checkpoint files are removed afterwards."""
     _, tm = fit_on_tables(spark, data_dir, L.EM, iterations=iterations, checkpoint_interval=10)
     rows = L.describe_topics(tm).collect()
-    tm.release()
     return spark.createDataFrame(rows, L.TOPICS_SCHEMA)
 
 
@@ -85,7 +84,6 @@ def comparable_perplexity(spark: SparkSession, data_dir: str, em_params: dict |
     for opt, params in ((L.EM, em_params or {}), (L.ONLINE, online_params or {})):
         corpus, tm = fit_on_tables(spark, data_dir, opt, **params)
         rows += E.comparable_rows(tm, corpus, E.split_bounds(tm, corpus))
-        tm.release()
         corpus.release()
     return spark.createDataFrame(rows, "split string, optimizer string, log_perplexity double, tokens bigint")
 
@@ -97,7 +95,6 @@ def plug_in_perplexity(spark: SparkSession, data_dir: str, em_params: dict | Non
     for opt, params in ((L.EM, em_params or {}), (L.ONLINE, online_params or {})):
         corpus, tm = fit_on_tables(spark, data_dir, opt, **params)
         rows += E.plug_in_rows(tm, corpus)
-        tm.release()
         corpus.release()
     return spark.createDataFrame(rows, "split string, optimizer string, perplexity_per_token double, tokens bigint")
 
@@ -211,7 +208,6 @@ def model_save_and_score(spark: SparkSession, data_dir: str, optimizer: str = L.
     _, tm = fit_on_tables(spark, data_dir, optimizer, **params)
     target = path or fresh_path(spark, "topic-model")
     L.save_topic_model(tm, target)
-    tm.release()
     fresh = spark.newSession()
     loaded = L.load_topic_model(fresh, target)
     t = Tables(fresh, data_dir)

@@ -112,9 +112,7 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test-split noun occurrences and terms that the training vocabulary covers."""
-    docs = corpus_docs(spark, data_dir)
-    vocab = C.vocabulary_frame(docs.where(F.col("split") == TRAIN), "terms")
-    return C.heldout_coverage(docs, vocab)
+    return C.heldout_coverage(corpus_docs(spark, data_dir))
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

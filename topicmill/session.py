@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,3 +39,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder, for one job's own intermediate files."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written once under the shared folder and read back.
+
+    Steps that read it several times don't recompute it, and a lost executor costs a
+    re-read. The files stay, because the returned frame reads them.
+    """
+    spark = frame.sparkSession
+    path = fresh_path(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -11,29 +11,29 @@ the same ``DataStreamWriter`` with a processing-time trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions.hashing import TRAIN
+from ..functions.text import EMPTY_PLACEHOLDER
 from ..operators import corpus as C
 from ..operators import lda as L
 from ..operators.prepare import with_nouns, with_tokens
 from ..sources.lexicon import Lexicon
 from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, utc_date
 
-# Files picked up per micro-batch; bounds the size of each batch on a large backlog.
-MAX_FILES_PER_TRIGGER = 1
-# Event-time lateness tolerated by the day counts: records written up to 400 days before they load,
-# plus a week for writing times that run ahead of the load clock (the watermark follows the newest one).
-DAILY_LATENESS = "407 days"
+# Feed read per micro-batch: enough to keep a cluster busy, little enough to redo after a failure.
+MAX_BYTES_PER_TRIGGER = 16 << 30
 # Watermark on the load time used by de-duplication; the feed arrives in loaded_at order.
 DEDUP_WATERMARK = "1 day"
 
 
-def read_feed(spark: SparkSession, source_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    return spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+def read_feed(spark: SparkSession, source_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    return spark.readStream.schema(REVIEW_SCHEMA).option("maxBytesPerTrigger", max_bytes).parquet(source_dir)
 
 
 def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None) -> None:
@@ -45,59 +45,69 @@ def run_available(writer: DataStreamWriter, checkpoint_dir: str, path: str | Non
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def write_batches(feed: DataFrame, transform: Callable[[DataFrame], DataFrame], out_dir: str,
+                  checkpoint_dir: str) -> DataFrame:
+    """Write ``transform`` of every micro-batch to its own ``batch=<id>`` folder; return all of them.
+
+    Batches are ordinary DataFrames, so a transform may join and aggregate. A batch
+    repeated after a failure replaces its folder, and counts once.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    run_available(feed.writeStream.foreachBatch(publish), checkpoint_dir)
+    return feed.sparkSession.read.parquet(out_dir).drop("batch")
+
+
 def prepare_stream(spark: SparkSession, source_dir: str, lexicon: Lexicon, out_dir: str, checkpoint_dir: str,
-                   max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Append each record's stop-word-filtered tokens and nouns to a Parquet token table."""
-    if not lexicon.inline:
-        raise ValueError("streaming preparation needs a lexicon small enough to inline")
-    feed = read_feed(spark, source_dir, max_files)
-    prepared = with_nouns(with_tokens(feed, "text"), lexicon, out_col="nouns")
-    out = prepared.select("review_id", "loaded_at", "tokens", "nouns")
-    run_available(out.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
-    return spark.read.parquet(out_dir)
+                   max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Each record's stop-word-filtered tokens and nouns, as a Parquet token table."""
+    def tokens(batch: DataFrame) -> DataFrame:
+        prepared = with_nouns(with_tokens(batch, "text"), lexicon, out_col="nouns")
+        return prepared.select("review_id", "loaded_at", "tokens", "nouns")
+
+    return write_batches(read_feed(spark, source_dir, max_bytes), tokens, out_dir, checkpoint_dir)
+
+
+def record_key() -> Column:
+    """SHA-256 of a whole review record; null and empty values differ."""
+    exact = [F.unix_micros(c).alias(c) if c in ("date", "loaded_at") else F.col(c) for c in REVIEW_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                 max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Write each distinct record once; exact copies (equal in every column) are dropped.
 
-    De-duplication state is keyed by the whole record and evicted once the
-    load-time watermark passes it, so state stays bounded on an endless feed.
+    De-duplication state holds a digest of each record, and goes once the load-time
+    watermark passes it, so state stays bounded on an endless feed.
     """
-    feed = read_feed(spark, source_dir, max_files).withWatermark("loaded_at", DEDUP_WATERMARK)
-    distinct = feed.dropDuplicates(REVIEW_COLUMNS)
+    feed = read_feed(spark, source_dir, max_bytes).withWatermark("loaded_at", DEDUP_WATERMARK)
+    distinct = feed.withColumn("record_key", record_key()).dropDuplicates(["record_key", "loaded_at"]).drop("record_key")
     run_available(distinct.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
     return spark.read.parquet(out_dir).select(*REVIEW_COLUMNS)
 
 
 def daily_term_counts_stream(spark: SparkSession, source_dir: str, lexicon: Lexicon, out_dir: str,
-                             checkpoint_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Noun counts per UTC day of writing and term, kept current as records (late ones too) arrive.
+                             checkpoint_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Noun counts per UTC day of writing and term, kept current as records arrive.
 
-    Each micro-batch's updated counts land in their own ``batch=<id>`` folder
-    (overwritten on replay, so a batch counts once); the result table is the
-    latest count per day and term across batches.
+    Every batch stores its own counts, which are summed on reading. So records count
+    however late they come, and the result doesn't depend on how the feed is cut.
     """
-    feed = read_feed(spark, source_dir, max_files).where(F.col("date").isNotNull())
-    nouns = with_nouns(with_tokens(feed, "text"), lexicon, out_col="nouns")
-    terms = nouns.select("date", F.explode(F.filter("nouns", lambda t: t != "na")).alias("term"))
-    counts = (terms.withWatermark("date", DAILY_LATENESS)
-              .groupBy(F.window("date", "1 day").alias("w"), "term")
-              .agg(F.count(F.lit(1)).alias("term_count")))
+    def counts(batch: DataFrame) -> DataFrame:
+        nouns = with_nouns(with_tokens(batch.where(F.col("date").isNotNull()), "text"), lexicon, out_col="nouns")
+        terms = nouns.select(utc_date(F.col("date")).alias("day"),
+                             F.explode(F.filter("nouns", lambda t: t != EMPTY_PLACEHOLDER)).alias("term"))
+        return terms.groupBy("day", "term").agg(F.count(F.lit(1)).alias("term_count"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(utc_date(F.col("w.start")).alias("day"), "term", "term_count") \
-            .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint_dir)
+    write_batches(read_feed(spark, source_dir, max_bytes), counts, out_dir, checkpoint_dir)
     return daily_counts_table(spark, out_dir)
 
 
 def daily_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count per day and term over all committed batches."""
-    changes = spark.read.parquet(out_dir)
-    latest = changes.groupBy("day", "term").agg(F.max_by("term_count", "batch").alias("term_count"))
-    return latest.select("day", "term", F.col("term_count").cast("long"))
+    """Count per day and term over all committed batches."""
+    return spark.read.parquet(out_dir).groupBy("day", "term").agg(F.sum("term_count").alias("term_count"))
 
 
 def fit_snapshot(spark: SparkSession, reviews: DataFrame, lexicon: Lexicon, cutoff_col, optimizer: str,
@@ -108,12 +118,11 @@ def fit_snapshot(spark: SparkSession, reviews: DataFrame, lexicon: Lexicon, cuto
 
 
 def topic_scoring_stream(spark: SparkSession, source_dir: str, tm: L.TopicModel, lexicon: Lexicon, out_dir: str,
-                         checkpoint_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                         checkpoint_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Score every arriving record with a model fitted once on an earlier snapshot."""
-    feed = read_feed(spark, source_dir, max_files)
-    prepared = with_nouns(with_tokens(feed, "text"), lexicon, out_col="terms")
-    vectors = C.vectorize(prepared, tm.vocabulary, "terms")
-    scored = tm.scorer().transform(vectors).select(
-        "review_id", "loaded_at", vector_to_array("topicDistribution").alias("topic_distribution"))
-    run_available(scored.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
-    return spark.read.parquet(out_dir)
+    def scores(batch: DataFrame) -> DataFrame:
+        prepared = with_nouns(with_tokens(batch, "text"), lexicon, out_col="terms")
+        scored = tm.scorer().transform(C.vectorize(prepared, tm.vocabulary, "terms"))
+        return scored.select("review_id", "loaded_at", vector_to_array("topicDistribution").alias("topic_distribution"))
+
+    return write_batches(read_feed(spark, source_dir, max_bytes), scores, out_dir, checkpoint_dir)
