@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm.corpus import read_table, staged
+from topicmill.llm.corpus import read_table
 from topicmill.llm.credentials import without_secrets
 from topicmill.llm.mixing import by_form_language_source
 from topicmill.llm.pieces import encoded_documents
 from topicmill.llm.quality import ACCEPT_FROM, trained_quality, with_quality
 from topicmill.llm.simhash import without_near_duplicates
+from topicmill.session import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import staged
+from topicmill.session import staged
+
+
 
 
 def _nearest_first(links: DataFrame, both_ways: bool) -> DataFrame:

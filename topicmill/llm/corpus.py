@@ -1,12 +1,10 @@
-"""What the training-data jobs share: tables of a folder, training folds, bounded labelled samples, staged tables."""
+"""What the training-data jobs share: tables of a folder, training folds, bounded labelled samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.session import fresh_path
-
 SAMPLE_SEED = 17
 
 
@@ -19,18 +17,6 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
 
 
-def staged(frame: DataFrame, label: str) -> DataFrame:
-    """``frame`` written once under the shared checkpoint folder and read back.
-
-    Later steps then neither recompute it nor depend on the executors that made
-    it. The files stay, because the returned frame reads them.
-    """
-    spark = frame.sparkSession
-    path = fresh_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, per_class: int) -> DataFrame:
     """(text, label) of at most ``per_class`` labelled documents of each class, for fitting a model.
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .corpus import read_table, staged
+from topicmill.session import staged
+
+from .corpus import read_table
 
 BUCKETS = 4_096
 SPACES = r"[\x20\x09-\x0D]+"

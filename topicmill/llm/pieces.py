@@ -26,7 +26,7 @@ from .corpus import read_table
 
 BLANK = "▁"
 STRETCH = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-CACHED = 300_000
+CACHED = 200_000
 LONGEST_CACHED = 40
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_TEXT = " ⁇ "
@@ -158,16 +158,25 @@ class Encoder:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
 
-def with_pieces(docs: DataFrame, model: PieceModel, column: str = "token_ids") -> DataFrame:
-    """``docs`` with the piece numbers of the whole ``text`` in ``column``. A null text has none (an empty list)."""
+def with_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces") -> DataFrame:
+    """``docs`` with struct ``column``: token_ids, the piece numbers of the whole ``text``, and restored.
 
-    @arrow_udf("array<int>")
+    ``restored`` tells whether decoding gives the text back. It doesn't for a text that holds
+    the model's own blank sign, which decodes to a space. A null text has no pieces (an empty list).
+    """
+
+    @arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
-        for texts in batches:
-            found = [encoder.encode(t.as_py() or "") for t in texts]
+        for values in batches:
+            found, same = [], []
+            for value in values:
+                text = value.as_py() or ""
+                found.append(encoder.encode(text))
+                same.append(encoder.decode(found[-1]) == text)
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["token_ids", "restored"])
 
     return docs.withColumn(column, encode("text"))
 
@@ -185,17 +194,13 @@ def with_text(rows: DataFrame, model: PieceModel, ids: str = "token_ids", column
 
 
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, token_ids, restored): restored tells whether decoding gives the text back.
+    """(doc_id, n_tokens, token_ids, restored) of every row of ``docs``.
 
-    It doesn't for a text that holds the model's own blank sign, which decodes to a space.
     ``model_path`` defaults to a file in the folder that the environment variable TOKENIZER_DIR names.
     """
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    rows = with_text(with_pieces(docs.select("doc_id", "text"), model), model, column="decoded")
-    return rows.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
-    )
+    rows = with_pieces(docs.select("doc_id", "text"), model)
+    return rows.select("doc_id", F.size("pieces.token_ids").cast("long").alias("n_tokens"), "pieces.token_ids", "pieces.restored")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from .corpus import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "grams")
 WINDOW = 5
 BUCKETS = 16_384
 SMOOTHING = 1.0
@@ -32,7 +33,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with the base counts and ``grams``, the buckets of its words and word pairs.
 
     Lists that several expressions read are columns of their own step, so that each is
-    computed once a row. Null texts have no words.
+    computed once a row. Null texts have no words. Columns named like a measure are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     hashes, windows, repeated, places = F.col("_hashes"), F.col("_windows"), F.col("_repeated"), F.col("_places")
@@ -57,7 +58,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     words = words.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     pairs = F.slice("_pairs", F.lit(1), F.greatest(F.size(hashes) - 1, F.lit(0)))
     return words.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(f"`{c}`") for c in docs.columns if c not in MEASURES],
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),

@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from topicmill.session import staged
+
 from .components import connected_components
-from .corpus import read_table, staged
+from .corpus import read_table
 
 SHINGLE = 3
 DISTANCE = 3

@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .corpus import SAMPLE_SEED, read_table, staged
+from topicmill.session import staged
+
+from .corpus import SAMPLE_SEED, read_table
 
 PIVOTS = 12
 SLICE_ROWS = 50_000

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_table, staged
+from topicmill.session import staged
+
+from .corpus import read_table
 
 DAMPING = 0.85
 ROUNDS = 10
