@@ -50,7 +50,7 @@ def fitted(spark, sf0001):
     models = {opt: L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, opt, k=4, iterations=10)
               for opt in ("EM", "Online")}
     yield corpus, models
-    for tm in models.values():
+    corpus.release()
 
 
 @pytest.mark.parametrize("optimizer", ["EM", "Online"])
