@@ -27,7 +27,7 @@ def test_bpe_encoding_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     encoder, library = pieces.Encoder(pieces.PieceModel.load(path)), sentencepiece.SentencePieceProcessor(model_file=path)
     draw = random.Random(2)
-    parts = [*"aabcdeehilnorst \n\t.,'!éß日本①0123", "  ", "the ", "ing", "▁"]
+    parts = [*"aabcdeehilnorst \n\t.,;:?'!éß日本①0123", "  ", "the ", "ing", "▁"]
     for _ in range(2000):
         text = "".join(draw.choice(parts) for _ in range(draw.randrange(40)))
         ids = encoder.encode(text)
@@ -37,7 +37,7 @@ def test_bpe_encoding_equals_the_library():
 
 def test_unigram_encoding_has_the_best_score():
     scores = {"▁": -3.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -4.5, "ba": -3.5, "bab": -9.0, "aba": -5.0}
-    model = pieces.PieceModel(["<unk>", *scores], [0.0, *scores.values()], "u" + "n" * len(scores), bpe=False)
+    model = pieces.PieceModel(("<unk>", *scores), (0.0, *scores.values()), "u" + "n" * len(scores), bpe=False)
     encoder = pieces.Encoder(model)
 
     def best(text: str) -> float:

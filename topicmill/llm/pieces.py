@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -25,8 +26,9 @@ from pyspark.sql.functions import arrow_udf
 from .corpus import read_table
 
 BLANK = "▁"
-STRETCH = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+MARKS = ".,;:!?\n"
 CACHED = 200_000
+CACHED_PAIRS = 500_000
 LONGEST_CACHED = 40
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_TEXT = " ⁇ "
@@ -36,8 +38,8 @@ UNKNOWN_TEXT = " ⁇ "
 class PieceModel:
     """Pieces with their scores. ``kinds``: n(ormal), b(yte), u(nknown) or c(ontrol)."""
 
-    pieces: list[str]
-    scores: list[float]
+    pieces: tuple[str, ...]
+    scores: tuple[float, ...]
     kinds: str
     bpe: bool
 
@@ -55,11 +57,11 @@ class PieceModel:
         if model.trainer_spec.model_type not in (1, 2):
             raise ValueError(f"{path}: neither a unigram nor a BPE model")
         kinds = "".join({1: "n", 2: "u", 3: "c", 4: "n", 6: "b"}.get(p.type, "c") for p in model.pieces)
-        return cls([p.piece for p in model.pieces], [p.score for p in model.pieces], kinds, model.trainer_spec.model_type == 2)
+        return cls(tuple(p.piece for p in model.pieces), tuple(p.score for p in model.pieces), kinds, model.trainer_spec.model_type == 2)
 
 
 class Encoder:
-    """Encodes and decodes texts; made anew in each task from the model."""
+    """Encodes and decodes texts, and remembers a bounded number of stretches and pairs."""
 
     def __init__(self, model: PieceModel):
         self.model = model
@@ -73,7 +75,13 @@ class Encoder:
         self.unknown_score = min((model.scores[i] for i in self.ids.values()), default=0.0) - 10
         self.splits = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
         self.pairs: dict[tuple[int, int], bool] = {}
+        # no piece joins a letter to one of these marks, so a word can be encoded apart from them
+        apart = [m for m in MARKS if (m in self.ids or self.bytes) and not any(re.search(rf"[^\W\d_]{re.escape(m)}", p) for p in self.ids)]
+        word = rf"{BLANK}*[^\W\d_]++(?=[{re.escape(''.join(apart))}])|" if apart else ""
+        self.stretches = re.compile(f"{word}{BLANK}*[^{BLANK}]+|{BLANK}+").findall
+        # two generations: stretches that come back outlive the change when the younger is full
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         plain = {"n": lambda p: p.replace(BLANK, " ").encode(), "b": lambda p: bytes([int(p[3:5], 16)]),
                  "u": lambda p: UNKNOWN_TEXT.encode(), "c": lambda p: b""}
         self.texts = [plain[kind](p) for p, kind in zip(model.pieces, model.kinds, strict=True)]
@@ -92,6 +100,8 @@ class Encoder:
         """Whether BPE leaves ``piece`` as it is after ``before`` (-1: at the start or after an unknown character)."""
         key = before, piece
         if key not in self.pairs:
+            if len(self.pairs) >= CACHED_PAIRS:
+                self.pairs.clear()
             parts = [self.model.pieces[i] for i in key if i >= 0]
             self.pairs[key] = self.merged("".join(parts)) == parts
         return self.pairs[key]
@@ -142,13 +152,14 @@ class Encoder:
             return np.zeros(0, np.int32)
         text = BLANK + text.replace(" ", BLANK)
         known, parts = self.known, []
-        for stretch in STRETCH.findall(text) if self.splits else [text]:
+        for stretch in self.stretches(text) if self.splits else [text]:
             codes = known.get(stretch)
             if codes is None:
-                codes = self.encoded(stretch)
+                codes = self.older.get(stretch) or self.encoded(stretch)
                 if len(stretch) <= LONGEST_CACHED:
                     if len(known) >= CACHED:
-                        known.clear()
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[stretch] = codes
             parts.append(codes)
         return np.frombuffer(b"".join(parts), np.int32)
@@ -158,6 +169,12 @@ class Encoder:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: PieceModel) -> Encoder:
+    """The encoder of a Python worker, which its later tasks use again."""
+    return Encoder(model)
+
+
 def with_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces") -> DataFrame:
     """``docs`` with struct ``column``: token_ids, the piece numbers of the whole ``text``, and restored.
 
@@ -167,7 +184,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces") -> D
 
     @arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for values in batches:
             found, same = [], []
             for value in values:
@@ -186,7 +203,7 @@ def with_text(rows: DataFrame, model: PieceModel, ids: str = "token_ids", column
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for lists in batches:
             yield pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
 
