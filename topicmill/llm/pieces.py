@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,7 +27,6 @@ from pyspark.sql.functions import arrow_udf
 from .corpus import read_table
 
 BLANK = "▁"
-MARKS = ".,;:!?\n"
 CACHED = 200_000
 CACHED_PAIRS = 500_000
 LONGEST_CACHED = 40
@@ -60,6 +60,21 @@ class PieceModel:
         return cls(tuple(p.piece for p in model.pieces), tuple(p.score for p in model.pieces), kinds, model.trainer_spec.model_type == 2)
 
 
+class _Neighbours(dict):
+    """Whether BPE leaves a piece as it is after another, by their numbers (first -1: at the start or after an unknown character)."""
+
+    def __init__(self, encoder: Encoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        parts = [self.encoder.model.pieces[i] for i in pair if i >= 0]
+        fit = self[pair] = self.encoder.merged("".join(parts)) == parts
+        return fit
+
+
 class Encoder:
     """Encodes and decodes texts, and remembers a bounded number of stretches and pairs."""
 
@@ -74,11 +89,9 @@ class Encoder:
         self.bytes = {int(model.pieces[i][3:5], 16): i for i, kind in enumerate(model.kinds) if kind == "b"}
         self.unknown_score = min((model.scores[i] for i in self.ids.values()), default=0.0) - 10
         self.splits = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
-        self.pairs: dict[tuple[int, int], bool] = {}
-        # no piece joins a letter to one of these marks, so a word can be encoded apart from them
-        apart = [m for m in MARKS if (m in self.ids or self.bytes) and not any(re.search(rf"[^\W\d_]{re.escape(m)}", p) for p in self.ids)]
-        word = rf"{BLANK}*[^\W\d_]++(?=[{re.escape(''.join(apart))}])|" if apart else ""
-        self.stretches = re.compile(f"{word}{BLANK}*[^{BLANK}]+|{BLANK}+").findall
+        self.pairs = _Neighbours(self)
+        self.characters = frozenset(p for p in self.ids if len(p) == 1)
+        self.stretches = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+").findall
         # two generations: stretches that come back outlive the change when the younger is full
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -96,18 +109,24 @@ class Encoder:
             i = min(pairs)[1]
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
 
-    def may_follow(self, before: int, piece: int) -> bool:
-        """Whether BPE leaves ``piece`` as it is after ``before`` (-1: at the start or after an unknown character)."""
-        key = before, piece
-        if key not in self.pairs:
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
-            parts = [self.model.pieces[i] for i in key if i >= 0]
-            self.pairs[key] = self.merged("".join(parts)) == parts
-        return self.pairs[key]
+    def encoded_known(self, stretch: str) -> bytes:
+        """``encoded`` for BPE and a stretch whose characters are all pieces, so that every position is reached."""
+        pairs = self.pairs
+        last = [None] * len(stretch) + [(-1, 0)]  # by last character; the final entry, place -1, is the start
+        for end, piece in self.automaton.iter(stretch):
+            if last[end] is None and pairs[last[end - piece[1]][0], piece[0]]:
+                last[end] = piece
+        found, at = [], len(stretch) - 1
+        while at >= 0:
+            piece, length = last[at]
+            found.append(piece)
+            at -= length
+        return array("i", found[::-1]).tobytes()
 
     def encoded(self, stretch: str) -> bytes:
         """Piece numbers of a stretch as packed 32-bit integers."""
+        if self.model.bpe and self.characters.issuperset(stretch):
+            return self.encoded_known(stretch)
         size = len(stretch)
         best: list[float | None] = [0.0] + [None] * size
         last = [(-1, 0)] * (size + 1)
@@ -126,10 +145,8 @@ class Encoder:
             if best[start] is None:
                 continue
             if bpe:
-                if best[end + 1] is None:
-                    allowed = pairs.get((last[start][0], piece[0]))
-                    if self.may_follow(last[start][0], piece[0]) if allowed is None else allowed:
-                        best[end + 1], last[end + 1] = 0.0, piece
+                if best[end + 1] is None and pairs[last[start][0], piece[0]]:
+                    best[end + 1], last[end + 1] = 0.0, piece
             else:
                 score = best[start] + scores[piece[0]]
                 if best[end + 1] is None or score > best[end + 1]:
