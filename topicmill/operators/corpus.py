@@ -225,8 +225,14 @@ def build_corpus(reviews: DataFrame, lexicon: Lexicon | None, nouns_only: bool =
     if persist:
         docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(docs)
-    vocab = Vocabulary.collect(vocabulary_frame(docs.where(F.col("split") == TRAIN), "terms", max_size))
-    return Corpus(docs, vocab, "terms", persisted)
+    corpus = corpus_of(docs, max_size)
+    corpus.persisted += persisted
+    return corpus
+
+
+def corpus_of(docs: DataFrame, max_size: int = DEFAULT_MAX_VOCAB) -> Corpus:
+    """Prepared reviews with the vocabulary of their training split."""
+    return Corpus(docs, Vocabulary.collect(vocabulary_frame(docs.where(F.col("split") == TRAIN), "terms", max_size)))
 
 
 def corpus_profile(docs: DataFrame, vocab_size: int) -> DataFrame:

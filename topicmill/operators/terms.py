@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import EMPTY_PLACEHOLDER
+from ..functions.text import (
+    ASCII_WORD, EMPTY_PLACEHOLDER, MIN_TOKEN_LENGTH, english_stop_words, is_noun, is_noun_tag, suffix_tag,
+)
 from ..session import staged
+from ..sources.lexicon import Lexicon
 from ..sources.reviews import business_categories, clean_city, utc_month
 
 
@@ -130,3 +133,36 @@ def top_businesses(reviews: DataFrame, n: int = 50) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "business_id",
                       F.col("c").cast("double").alias("approx_reviews"),
                       (F.col("c") / F.lit(float(total) if total else 1.0)).alias("share"))
+
+
+def noun_phrases(reviews: DataFrame, lexicon: Lexicon, min_count: int = 5) -> DataFrame:
+    """Pairs of nouns that follow each other at least ``min_count`` times, with their association.
+
+    Only spaces, tabs or line breaks may stand between the two. ``score`` is the log of how
+    much oftener they meet than by chance: ln(phrase_count * N / (c1 * c2)), with the
+    counts of both words and of all nouns. Null texts hold none.
+
+    One pass counts each word with the word after it (null for none), which gives the
+    words' own counts too; so only distinct words are tagged, not every occurrence.
+    """
+    parts = F.regexp_extract_all(F.lower("text"), F.lit(f"{ASCII_WORD}+|[^a-z0-9_ \\t\\r\\n]+"), 0)
+    split = reviews.select(parts.alias("parts"))
+    after = F.slice("parts", F.lit(2), F.greatest(F.size("parts"), F.lit(0)))
+    pairs = split.select(F.explode_outer(F.zip_with("parts", after, lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("p"))
+    word = f"^{ASCII_WORD}{{{MIN_TOKEN_LENGTH},}}$"
+    pairs = pairs.where(F.col("p.a").rlike(word)).select(
+        F.col("p.a").alias("first_word"), F.when(F.col("p.b").rlike(word), F.col("p.b")).alias("second_word"))
+    counts = staged(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("phrase_count")), "word-pairs")
+
+    words = counts.groupBy(F.col("first_word").alias("word")).agg(F.sum("phrase_count").alias("n"))
+    words = words.where(~F.col("word").isin(english_stop_words()))
+    if lexicon.inline:
+        nouns = words.where(is_noun(F.col("word"), lexicon.words_by_tag))
+    else:
+        nouns = words.join(lexicon.table, "word", "left").where(is_noun_tag(F.coalesce("tag", suffix_tag(F.col("word")))))
+    nouns = staged(nouns.select("word", "n"), "nouns")
+    total = float(nouns.agg(F.sum("n")).first()[0] or 0)
+    firsts, seconds = (nouns.select(F.col("word").alias(f"{c}_word"), F.col("n").alias(c)) for c in ("first", "second"))
+    found = counts.where(F.col("phrase_count") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
+    score = F.log(F.col("phrase_count") * F.lit(total) / (F.col("first").cast("double") * F.col("second")))
+    return found.select("first_word", "second_word", "phrase_count", score.alias("score"))

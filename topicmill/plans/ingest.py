@@ -3,25 +3,28 @@
 The clean table drops re-delivered exact copies with one hash-partitioned
 distinct over whole rows (copies spread by content, so a hot business does not
 concentrate them). The upsert keeps the review table bucketed by a hash of
-the review id, one folder per bucket; merging a batch rewrites only the
-buckets whose rows change, through Spark's dynamic partition overwrite, and
-skips the write entirely when nothing changes, so a repeated merge is a no-op.
+the review id, one folder per bucket, in as many buckets as its size asks for;
+merging a batch rewrites only the buckets whose rows change, through Spark's
+dynamic partition overwrite, and skips the write entirely when nothing
+changes, so a repeated merge is a no-op.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..session import fresh_path
-from ..sources import fs
-from ..sources.reviews import REVIEW_COLUMNS, strip_ws
+from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, strip_ws
 from ..sources.tables import Tables
 
 DEFAULT_CUTOFF = "2021-01-01T00:00:00+00:00"
-DEFAULT_BUCKETS = 64
+# Characters of review text that a bucket of the review table is planned for.
+BUCKET_CHARS = 512_000_000
 
 
 def blank(c: Column) -> Column:
@@ -54,70 +57,77 @@ def epoch_seconds(ts: str) -> float:
     return dt.timestamp()
 
 
-def latest_per_id(rows: DataFrame) -> DataFrame:
-    """The row with the latest loaded_at for each non-null review_id (partial aggregation per id).
+def version() -> Column:
+    """What orders the rows of one review: loaded_at, then the other columns in table order, nulls lowest."""
+    return F.struct("loaded_at", *[c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")])
 
-    Rows tied on loaded_at are ordered by the remaining columns in table
-    order (nulls lowest), so the pick never depends on row order.
-    """
-    others = [c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")]
-    picked = rows.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
-        F.max(F.struct("loaded_at", *others)).alias("r"))
+
+def latest_per_id(rows: DataFrame) -> DataFrame:
+    """The latest version of each non-null review_id (partial aggregation per id), whatever the row order."""
+    picked = rows.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(F.max(version()).alias("r"))
     return picked.select(*[F.col("review_id") if c == "review_id" else F.col(f"r.{c}") for c in REVIEW_COLUMNS])
 
 
-def bucket_of(review_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(review_id), F.lit(buckets)).cast("int")
+def buckets_for(rows: DataFrame) -> int:
+    """Number of buckets for a table of ``rows``, by the length of their texts."""
+    return max(1, ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / BUCKET_CHARS))
 
 
-def write_review_table(rows: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, mode: str = "error") -> None:
-    """Store one row per review id, partitioned into ``buckets`` folders by a hash of the id."""
-    rows.withColumn("bucket", bucket_of(F.col("review_id"), buckets)).repartition("bucket") \
-        .write.mode(mode).partitionBy("bucket").parquet(path)
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with their place in the table: the number of buckets and the row's own, by a hash of its id."""
+    own = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
+    return rows.select(*REVIEW_COLUMNS, F.lit(buckets).alias("buckets"), own.alias("bucket"))
+
+
+def write_review_table(rows: DataFrame, path: str, buckets: int, mode: str = "error", **options: str) -> None:
+    """Store one row per review id, in ``buckets`` folders.
+
+    Rebalancing lets several tasks write a large bucket, and one task several small ones.
+    """
+    in_buckets(rows, buckets).hint("rebalance", "bucket").write.mode(mode).options(**options) \
+        .partitionBy("buckets", "bucket").parquet(path)
 
 
 def read_review_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The stored reviews with ``buckets`` and ``bucket``; a table without rows is empty."""
+    places = [StructField("buckets", IntegerType()), StructField("bucket", IntegerType())]
+    return spark.read.schema(StructType([*REVIEW_SCHEMA.fields, *places])).parquet(path)
 
 
-def merge_reviews(spark: SparkSession, batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert ``batch`` into the bucketed table at ``path`` in place; return the number of rows changed.
+def merge_reviews(spark: SparkSession, batch: DataFrame, path: str) -> int:
+    """Upsert ``batch`` into the review table at ``path`` in place; return the number of rows changed.
 
-    For each id, the batch's latest row replaces the stored one when it was
-    loaded later, or is inserted when the id is new. Only buckets holding a
-    changed row are rewritten; the merged buckets are staged first (a write
-    may not read its own target) and the staging folder is removed after.
+    For each id, the batch's latest version replaces the stored one when it is
+    later, or is inserted when the id is new. Only buckets holding a changed row
+    are rewritten. Dynamic overwrite swaps them in when the whole write is done,
+    so it may read the buckets that it replaces.
     """
-    incoming = latest_per_id(batch).withColumn("bucket", bucket_of(F.col("review_id"), buckets))
     stored = read_review_table(spark, path)
-    current = stored.select("review_id", F.col("loaded_at").alias("_stored_at"))
-    changed = incoming.join(current, "review_id", "left").where(
-        F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))).drop("_stored_at")
-    changed = changed.cache()
+    first = stored.select("buckets").first()
+    buckets = first["buckets"] if first else buckets_for(batch)
+    current = stored.select("review_id", version().alias("_stored"))
+    changed = latest_per_id(batch).join(current, "review_id", "left").where(
+        F.col("_stored").isNull() | (version() > F.col("_stored")))
+    changed = in_buckets(changed, buckets).cache()
     try:
         n_changed = changed.count()
         if n_changed == 0:
             return 0
         touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        keep = stored.where(F.col("bucket").isin(touched)).join(
-            changed.select("review_id"), "review_id", "left_anti")
-        merged = keep.unionByName(changed.select(*REVIEW_COLUMNS, "bucket"))
-        staging = fresh_path(spark, "review-merge")
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
-        spark.read.parquet(staging).repartition("bucket").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-        fs.delete(spark, staging)
+        keep = stored.where(F.col("bucket").isin(touched)).join(changed.select("review_id"), "review_id", "left_anti")
+        write_review_table(keep.unionByName(changed), path, buckets, "overwrite", partitionOverwriteMode="dynamic")
         return n_changed
     finally:
         changed.unpersist()
 
 
 def review_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, table_dir: str | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Build the table from rows loaded before ``cutoff``, merge the later rows into it, return the table."""
     reviews = Tables(spark, data_dir).reviews()
     cut = F.timestamp_seconds(F.lit(epoch_seconds(cutoff)))
     path = table_dir or fresh_path(spark, "reviews-table")
-    write_review_table(latest_per_id(reviews.where(F.col("loaded_at") < cut)), path, buckets)
-    merge_reviews(spark, reviews.where(F.col("loaded_at") >= cut), path, buckets)
+    base = reviews.where(F.col("loaded_at") < cut)
+    write_review_table(latest_per_id(base), path, buckets or buckets_for(base))
+    merge_reviews(spark, reviews.where(F.col("loaded_at") >= cut), path)
     return read_review_table(spark, path).select(*REVIEW_COLUMNS)

@@ -8,6 +8,8 @@ unless parameters say otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +79,24 @@ def log_perplexity_scores(spark: SparkSession, data_dir: str, optimizer: str = L
     return spark.createDataFrame(rows, "split string, log_perplexity double, tokens bigint")
 
 
+def _both_fits(spark: SparkSession, data_dir: str, em_params: dict | None,
+               online_params: dict | None) -> Iterator[tuple[C.Corpus, L.TopicModel]]:
+    """One fit of each optimizer on a corpus prepared once, which is released after the last."""
+    t = Tables(spark, data_dir)
+    corpus = C.build_corpus(t.reviews(), t.lexicon())
+    try:
+        for opt, params in ((L.EM, em_params or {}), (L.ONLINE, online_params or {})):
+            yield corpus, L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, opt, **params)
+    finally:
+        corpus.release()
+
+
 def comparable_perplexity(spark: SparkSession, data_dir: str, em_params: dict | None = None,
                           online_params: dict | None = None) -> DataFrame:
     """Per-token bound without the topic-prior term, for both optimizers."""
     rows = []
-    for opt, params in ((L.EM, em_params or {}), (L.ONLINE, online_params or {})):
-        corpus, tm = fit_on_tables(spark, data_dir, opt, **params)
+    for corpus, tm in _both_fits(spark, data_dir, em_params, online_params):
         rows += E.comparable_rows(tm, corpus, E.split_bounds(tm, corpus))
-        corpus.release()
     return spark.createDataFrame(rows, "split string, optimizer string, log_perplexity double, tokens bigint")
 
 
@@ -92,10 +104,8 @@ def plug_in_perplexity(spark: SparkSession, data_dir: str, em_params: dict | Non
                        online_params: dict | None = None) -> DataFrame:
     """Per-token negative log probability under inferred mixtures and fitted topics, both optimizers."""
     rows = []
-    for opt, params in ((L.EM, em_params or {}), (L.ONLINE, online_params or {})):
-        corpus, tm = fit_on_tables(spark, data_dir, opt, **params)
+    for corpus, tm in _both_fits(spark, data_dir, em_params, online_params):
         rows += E.plug_in_rows(tm, corpus)
-        corpus.release()
     return spark.createDataFrame(rows, "split string, optimizer string, perplexity_per_token double, tokens bigint")
 
 

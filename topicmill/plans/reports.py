@@ -146,6 +146,12 @@ def star_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.star_term_lift(corpus_docs(spark, data_dir))
 
 
+def noun_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """Two-word noun phrases such as 'happy hour', to name topics by or to add to the vocabulary."""
+    t = Tables(spark, data_dir)
+    return TR.noun_phrases(P.spread_input(t.reviews().select("text")), t.lexicon(), min_count)
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.approx_vocabulary_size(corpus_docs(spark, data_dir))
 
