@@ -19,7 +19,7 @@ from ..operators import corpus as C
 from ..operators import evaluate as E
 from ..operators import lda as L
 from ..operators import mixtures as M
-from ..session import fresh_path
+from ..session import fresh_path, staged
 from ..sources.reviews import business_categories
 from ..sources.tables import Tables
 
@@ -33,28 +33,35 @@ def fit_on_tables(spark: SparkSession, data_dir: str, optimizer: str, nouns_only
     return corpus, tm
 
 
+def model_on_tables(spark: SparkSession, data_dir: str, optimizer: str, **params) -> L.TopicModel:
+    """``fit_on_tables`` for results that come from the model alone: the corpus is released after the fit."""
+    corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
+    corpus.release()
+    return tm
+
+
 def em_topics(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """EM fit (k=20, alpha=3.0, beta=1.1, 100 iterations, seed 80); ten heaviest words per topic."""
-    _, tm = fit_on_tables(spark, data_dir, L.EM, **params)
+    tm = model_on_tables(spark, data_dir, L.EM, **params)
     return L.describe_topics(tm)
 
 
 def online_topics(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Online fit (k=10, alpha=beta=0.1, 100 mini-batches of 5%); ten heaviest words per topic."""
-    _, tm = fit_on_tables(spark, data_dir, L.ONLINE, **params)
+    tm = model_on_tables(spark, data_dir, L.ONLINE, **params)
     return L.describe_topics(tm)
 
 
 def em_long_fit_checkpointed(spark: SparkSession, data_dir: str, iterations: int = 200) -> DataFrame:
     """A long EM fit, checkpointed every 10 iterations; checkpoint files are removed afterwards."""
-    _, tm = fit_on_tables(spark, data_dir, L.EM, iterations=iterations, checkpoint_interval=10)
+    tm = model_on_tables(spark, data_dir, L.EM, iterations=iterations, checkpoint_interval=10)
     rows = L.describe_topics(tm).collect()
     return spark.createDataFrame(rows, L.TOPICS_SCHEMA)
 
 
 def online_fitted_prior(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """The per-topic document prior learnt by the Online fit, beside its starting value."""
-    _, tm = fit_on_tables(spark, data_dir, L.ONLINE, **params)
+    tm = model_on_tables(spark, data_dir, L.ONLINE, **params)
     return L.fitted_prior(tm)
 
 
@@ -63,19 +70,23 @@ def em_training_log_likelihood(spark: SparkSession, data_dir: str, **params) ->
     corpus, tm = fit_on_tables(spark, data_dir, L.EM, **params)
     ll = E.training_log_likelihood(tm)
     tokens = E.token_count(corpus.vectors(TRAIN).select("features"))
+    corpus.release()
     return spark.createDataFrame([(ll, tokens)], "training_log_likelihood double, tokens bigint")
 
 
 def corpus_log_likelihood(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     """Variational bound of each split under a fitted model."""
     corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
-    return E.bounds_frame(spark, E.split_bounds(tm, corpus))
+    bounds = E.split_bounds(tm, corpus)
+    corpus.release()
+    return E.bounds_frame(spark, bounds)
 
 
 def log_perplexity_scores(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     """Minus the bound over the in-vocabulary token count, per split."""
     corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
     rows = E.perplexity_rows(E.split_bounds(tm, corpus))
+    corpus.release()
     return spark.createDataFrame(rows, "split string, log_perplexity double, tokens bigint")
 
 
@@ -111,13 +122,16 @@ def plug_in_perplexity(spark: SparkSession, data_dir: str, em_params: dict | Non
 
 def topic_term_matrix(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     """Every topic's probability for every vocabulary term, in long form with words."""
-    _, tm = fit_on_tables(spark, data_dir, optimizer, **params)
+    tm = model_on_tables(spark, data_dir, optimizer, **params)
     return L.topic_term_matrix(tm)
 
 
 def _mixtures(spark: SparkSession, data_dir: str, optimizer: str, keep: list[str], **params):
+    """Every review's inferred mixture, written once so that reports on it infer nothing again, and the model."""
     corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
-    return M.corpus_mixtures(tm, corpus, keep), tm
+    mixtures = staged(M.corpus_mixtures(tm, corpus, keep), "mixtures")
+    corpus.release()
+    return mixtures, tm
 
 
 def review_topic_mixture(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
@@ -167,7 +181,9 @@ def topic_top_reviews(spark: SparkSession, data_dir: str, optimizer: str = L.ONL
 def topic_coherence(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     """Co-occurrence coherence of each topic's ten words over the training reviews."""
     corpus, tm = fit_on_tables(spark, data_dir, optimizer, **params)
-    return E.topic_coherence(L.describe_topics(tm), corpus.docs)
+    coherence = E.topic_coherence(L.describe_topics(tm), corpus.docs)
+    corpus.release()
+    return coherence
 
 
 def optimizer_topic_alignment(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -176,6 +192,7 @@ def optimizer_topic_alignment(spark: SparkSession, data_dir: str, k: int = 10) -
     corpus = C.build_corpus(t.reviews(), t.lexicon())
     em = L.describe_topics(L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, L.EM, k=k))
     on = L.describe_topics(L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, L.ONLINE, k=k))
+    corpus.release()
     return topic_alignment(em, on)
 
 
@@ -215,7 +232,7 @@ def model_save_and_score(spark: SparkSession, data_dir: str, optimizer: str = L.
     The new session reads only the saved folder and the reviews to score; the
     training data and the fitted objects of the first session are not used.
     """
-    _, tm = fit_on_tables(spark, data_dir, optimizer, **params)
+    tm = model_on_tables(spark, data_dir, optimizer, **params)
     target = path or fresh_path(spark, "topic-model")
     L.save_topic_model(tm, target)
     fresh = spark.newSession()
@@ -228,23 +245,23 @@ def model_save_and_score(spark: SparkSession, data_dir: str, optimizer: str = L.
 
 def per_category_topic_models(spark: SparkSession, data_dir: str, min_reviews: int = 1000, k: int = 5,
                               **params) -> DataFrame:
-    """A small Online model per large category, on that category's own training reviews and vocabulary."""
+    """A small Online model per large category, on that category's own training reviews and vocabulary.
+
+    The reviews of large categories are written once, in a folder per category, so each fit reads only its own.
+    """
     t = Tables(spark, data_dir)
-    docs = C.prepared_docs(t.reviews(), t.lexicon()).where(F.col("split") == TRAIN)
     cats = business_categories(t.businesses())
-    in_cat = docs.join(cats, "business_id").persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = in_cat.groupBy("category").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_reviews)
-    qualifying = sorted(r["category"] for r in sizes.collect())
-    schema = "category string, topic int, term_words array<string>, term_weights array<double>"
-    out = spark.createDataFrame([], schema)
-    try:
-        for cat in qualifying:
-            rows = in_cat.where(F.col("category") == cat)
-            vocab = C.Vocabulary.collect(C.vocabulary_frame(rows, "terms"))
-            tm = L.fit_topics(C.vectorize(rows, vocab, "terms"), vocab, L.ONLINE, k=k, **params)
-            topics = L.describe_topics(tm).select(F.lit(cat).alias("category"), "topic", "term_words",
-                                                  "term_weights")
-            out = out.unionByName(spark.createDataFrame(topics.collect(), schema))
-    finally:
-        in_cat.unpersist()
-    return out
+    train = C.with_split(t.reviews()).where(F.col("split") == TRAIN)
+    sizes = train.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).join(cats, "business_id")
+    large = sizes.groupBy("category").agg(F.sum("n").alias("n")).where(F.col("n") >= min_reviews)
+    qualifying = sorted(r["category"] for r in large.collect())
+    docs = C.prepared_docs(t.reviews(), t.lexicon()).where(F.col("split") == TRAIN)
+    in_cat = docs.join(cats.where(F.col("category").isin(qualifying)), "business_id").select("review_id", "terms", "category")
+    in_cat = staged(in_cat.hint("rebalance", "category"), "category-reviews", "category")
+    rows = []
+    for category in qualifying:
+        own = in_cat.where(F.col("category") == category)
+        vocab = C.Vocabulary.collect(C.vocabulary_frame(own, "terms"))
+        tm = L.fit_topics(C.vectorize(own, vocab, "terms"), vocab, L.ONLINE, k=k, **params)
+        rows += [(category, r["topic"], r["term_words"], r["term_weights"]) for r in L.describe_topics(tm).collect()]
+    return spark.createDataFrame(rows, "category string, topic int, term_words array<string>, term_weights array<double>")

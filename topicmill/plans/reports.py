@@ -15,6 +15,7 @@ from ..functions.sql import register_sql_functions
 from ..operators import corpus as C
 from ..operators import prepare as P
 from ..operators import terms as TR
+from ..session import staged
 from ..sources.grids import load_runs, runs_frame
 from ..sources.lexicon import clean_lexicon
 from ..sources.tables import Tables
@@ -98,15 +99,13 @@ def training_vocabulary(spark: SparkSession, data_dir: str, max_size: int = C.DE
 
 def review_term_counts(spark: SparkSession, data_dir: str, max_size: int = C.DEFAULT_MAX_VOCAB) -> DataFrame:
     """Long-form bag of words of every review row over the training vocabulary."""
-    t = Tables(spark, data_dir)
-    corpus = C.build_corpus(t.reviews(), t.lexicon(), max_size=max_size)
+    corpus = C.corpus_of(staged(corpus_docs(spark, data_dir), "corpus"), max_size)
     return C.long_counts(corpus.vectors(), ["review_id", "split"])
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile: documents, splits, empty and noun-free documents, tokens, vocabulary size."""
-    t = Tables(spark, data_dir)
-    corpus = C.build_corpus(t.reviews(), t.lexicon())
+    corpus = C.corpus_of(staged(corpus_docs(spark, data_dir), "corpus"))
     return C.corpus_profile(corpus.docs, corpus.vocabulary.size)
 
 

@@ -41,13 +41,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(frame: DataFrame, label: str) -> DataFrame:
+def staged(frame: DataFrame, label: str, *folders: str) -> DataFrame:
     """``frame`` written once under the shared folder and read back.
 
     Steps that read it several times don't recompute it, and a lost executor costs a
-    re-read. The files stay, because the returned frame reads them.
+    re-read. The files stay, because the returned frame reads them. ``folders`` names
+    columns by whose values the files are parted.
     """
     spark = frame.sparkSession
     path = fresh_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
