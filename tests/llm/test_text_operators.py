@@ -148,6 +148,13 @@ def test_models_without_any_rows(spark):
     assert language.with_language(one, profiles).first()["language"]["lang_pred"] == language.UNKNOWN
 
 
+def test_every_toxic_word_is_learnt():
+    # made-up texts for the test: each toxic word always stands beside another
+    texts, toxic = ["you idiot and moron there"] * 20 + ["you and he over there"] * 80, [1] * 20 + [0] * 80
+    found = toxicity.toxic_stems(texts, toxic)
+    assert {"idiot", "moron"} <= set(found) and not {"you", "and", "there"} & set(found)
+
+
 def test_chain_marginals_equal_enumeration():
     import itertools
 

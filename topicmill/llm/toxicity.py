@@ -1,18 +1,21 @@
 """Toxic spans and document toxicity by a linear-chain conditional random field.
 
-Labels are per document, so tokens are labelled first: stems (word beginnings) that
-explain the toxic documents and hardly occur in clean ones are chosen greedily, and
-a token is labelled toxic when it begins with one. A two-state chain is fitted to
-those token labels; its forward-backward marginals give each token's probability.
-A document's score is that of its worst token, its spans are the tokens above one half.
+Labels are per document, so tokens are labelled first: a token of a toxic document is
+labelled toxic when it begins with a stem (a word beginning) that is frequent in toxic
+documents and rare in clean ones. The same word in a clean document is labelled clean, so
+the chain has to tell the two apart: it sees every such stem a word begins with and how
+many other words with such stems are near. Its forward-backward marginals give each
+token's probability. A document's score is that of its worst token, its spans are the
+tokens above one half.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,10 @@ TRAINING_CHARS = 20_000
 FOLDS = 5
 TOXIC_FROM = 0.5
 WORD = re.compile(r"[^\W\d_]+")
-STEM_LENGTHS = (4, 5, 6, 7, 8)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+NEAR = 100  # words on either side
+NEAR_MOST = 3
+WIDTH = 40
 CACHED_WORDS = 400_000
 TOKENS_AT_ONCE = 2_000_000
 
@@ -37,36 +43,32 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in STEM_LENGTHS if len(word) >= n] or [word]
 
 
-def toxic_stems(texts: list[str], toxic: list[int], purity: float = 0.03) -> list[str]:
-    """Fewest stems that explain the toxic texts: each step takes the one found in most unexplained texts.
+def frequent_stems(toxic: Counter[str], clean: Counter[str], n_toxic: int, n_clean: int, purity: float = 0.15) -> list[str]:
+    """All stems that are frequent in toxic texts and rare in clean ones, given the number of texts that hold each.
 
     A stem may occur in clean texts at ``purity`` of its rate in toxic ones at most. It must
-    explain at least three texts and one in two hundred, so that chance words don't count.
+    be in three toxic texts, and the two rates must differ by more than chance would bring
+    about in one of all the stems compared (likelihood ratio test).
     """
-    found = [{s for w in {w.lower() for w in WORD.findall(t)} for s in stems(w)} if y else None
-             for t, y in zip(texts, toxic, strict=True)]
-    where: dict[str, set[int]] = defaultdict(set)
-    for i, own in enumerate(found):
-        for stem in own or ():
-            where[stem].add(i)
-    n_toxic = sum(map(bool, toxic))
-    least = max(3, n_toxic // 200)
-    where = {s: docs for s, docs in where.items() if len(docs) >= least}
-    clean: Counter[str] = Counter()
+    expected = n_toxic / max(1, n_toxic + n_clean)
+    least = log(max(1, len(toxic.keys() | clean.keys())))
+    chosen = []
+    for stem, n in toxic.items():
+        other = clean[stem]
+        if n < 3 or other * n_toxic > purity * n * n_clean:
+            continue
+        ratio = n * log(n / ((n + other) * expected)) + (other and other * log(other / ((n + other) * (1 - expected))))
+        if n_clean == 0 or ratio >= least:
+            chosen.append(stem)
+    return sorted(chosen)
+
+
+def toxic_stems(texts: list[str], toxic: list[int]) -> list[str]:
+    """The stems by which tokens of the toxic ``texts`` are labelled."""
+    counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
     for text, y in zip(texts, toxic, strict=True):
-        if not y:
-            clean.update({s for w in {w.lower() for w in WORD.findall(text)} for s in stems(w) if s in where})
-    n_clean = max(1, len(texts) - n_toxic)
-    where = {s: docs for s, docs in where.items() if clean[s] / n_clean <= purity * len(docs) / n_toxic}
-    chosen: list[str] = []
-    while where:
-        best = max(where, key=lambda s: (len(where[s]), len(s), s))
-        explained = where.pop(best)
-        if len(explained) < least:
-            break
-        chosen.append(best)
-        where = {s: rest for s, docs in where.items() if len(rest := docs - explained) >= least}
-    return chosen
+        counts[y].update({s for w in {w.lower() for w in WORD.findall(text)} for s in stems(w)})
+    return frequent_stems(counts[1], counts[0], sum(toxic), len(toxic) - sum(toxic))
 
 
 def messages(odds: np.ndarray, lengths: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,53 +95,78 @@ def messages(odds: np.ndarray, lengths: np.ndarray, links: np.ndarray) -> tuple[
     return forward, backward
 
 
+def near_counts(found: np.ndarray) -> np.ndarray:
+    """For each word the number of other words within ``NEAR`` words where ``found`` holds, at most ``NEAR_MOST``."""
+    so_far = np.concatenate([[0], np.cumsum(found)])
+    at = np.arange(len(found))
+    near = so_far[np.minimum(at + NEAR + 1, len(found))] - so_far[np.maximum(at - NEAR, 0)] - found
+    return np.minimum(near, NEAR_MOST)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Emission weights by stem ('' for any other word) and the log transition potentials."""
+    """Log emission odds by a word's longest known stem ('' for none) and near count, and the log transition potentials."""
 
-    weights: dict[str, float]
+    stems: tuple[str, ...]
+    weights: np.ndarray
     links: np.ndarray
 
-    def feature(self, word: str) -> str:
-        return next((s for s in reversed(stems(word.lower())) if s in self.weights), "")
+    def __post_init__(self):
+        object.__setattr__(self, "places", {s: i for i, s in enumerate(self.stems)})
+
+    def place(self, word: str) -> int:
+        """Row of ``weights`` for a word; 0 for one without a known stem."""
+        return next((self.places[s] for s in reversed(stems(word.lower())) if s in self.places), 0)
+
+
+def untrained(chosen: list[str]) -> ToxicityModel:
+    """A model that knows the ``chosen`` stems and calls no word toxic."""
+    return ToxicityModel(("", *chosen), np.full((len(chosen) + 1, NEAR_MOST + 1), -12.0), np.zeros((2, 2)))
+
+
+def stretches(model: ToxicityModel, text: str) -> list[np.ndarray]:
+    """The first stretch of ``WIDTH`` words of a text and all that hold a known stem, as cells of ``model.weights``."""
+    places = np.array([model.place(w) for w in WORD.findall(text)], np.int64)
+    cells = places * (NEAR_MOST + 1) + near_counts(places > 0)
+    starts = range(0, len(places), WIDTH)
+    return [cells[i: i + WIDTH] for i in starts if i == 0 or places[i: i + WIDTH].any()]
 
 
-def fit_chain(model: ToxicityModel, texts: list[str], steps: int = 250, width: int = 40) -> ToxicityModel:
-    """Maximise the conditional likelihood of the token labels over stretches of ``width`` tokens.
+def fit_chain(model: ToxicityModel, rows: list[np.ndarray], toxic: list[int], steps: int = 250) -> ToxicityModel:
+    """Maximise the conditional likelihood of the token labels over stretches of words.
 
-    The stretches are those around each labelled token and the first of every text.
+    ``toxic`` says which stretches are from toxic texts; there, words with a known stem are labelled toxic.
     """
-    names = ["", *sorted(s for s in model.weights if s)]
-    index = {s: i for i, s in enumerate(names)}
-    rows: list[list[int]] = []
-    for text in texts:
-        row = [index[model.feature(w)] for w in WORD.findall(text)]
-        begins = {0, *(max(0, i - width // 2) for i, f in enumerate(row) if f)}
-        rows += [row[i: i + width] for i in sorted(begins) if row[i: i + width]]
-    if not rows or len(names) == 1:
-        return ToxicityModel({"": -12.0}, np.zeros((2, 2)))
+    if not any(toxic) or len(model.stems) == 1:
+        return model
     lengths = np.array([len(r) for r in rows])
-    features = np.concatenate(rows)
-    truth = (features > 0).astype(float)
-    inner = np.ones(len(features), bool)
+    cells = np.concatenate(rows)
+    truth = ((cells > NEAR_MOST) & np.repeat(np.array(toxic, bool), lengths)).astype(float)
+    # a cell's features: each known stem that its stem begins with ('' for any word), the same for words
+    # without others near, and the near count
+    known = np.array([[t in ("", *stems(s)) for t in model.stems] for s in model.stems], float)
+    near = np.eye(NEAR_MOST + 1)
+    features = np.hstack([np.repeat(known, len(near), axis=0), np.kron(known, near[:, :1]), np.tile(near, (len(known), 1))])
+    inner = np.ones(len(cells), bool)
     inner[np.cumsum(lengths) - 1] = False
     left = np.flatnonzero(inner)
     seen = np.zeros((2, 2))
     np.add.at(seen, (truth[left].astype(int), truth[left + 1].astype(int)), 1)
-    parameters = np.zeros(len(names) + 4)
+    parameters = np.zeros(features.shape[1] + 4)
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        emission, links = np.exp(parameters[features]), np.exp(parameters[-4:].reshape(2, 2))
+        emission, links = np.exp(features @ parameters[:-4])[cells], np.exp(parameters[-4:].reshape(2, 2))
         forward, backward = messages(emission, lengths, links)
         marginal = forward * backward / (1 + forward * backward)
         f, g = forward[left], emission[left + 1] * backward[left + 1]
         joint = np.array([[np.ones_like(f) * links[0, 0], g * links[0, 1]], [f * links[1, 0], f * g * links[1, 1]]])
         expected = (joint / joint.sum(axis=(0, 1))).sum(axis=2)
-        slope = np.concatenate([np.bincount(features, truth - marginal, len(names)), (seen - expected).ravel()])
+        slope = np.concatenate([np.bincount(cells, truth - marginal, len(features)) @ features, (seen - expected).ravel()])
         slope = slope / len(rows) - 1e-4 * parameters
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         parameters += 0.2 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
-    return ToxicityModel(dict(zip(names, map(float, parameters), strict=False)), parameters[-4:].reshape(2, 2))
+    weights = (features @ parameters[:-4]).reshape(len(known), NEAR_MOST + 1)
+    return ToxicityModel(model.stems, weights, parameters[-4:].reshape(2, 2))
 
 
 def trained_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_ROWS) -> ToxicityModel:
@@ -151,22 +178,23 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINI
     sample = labelled_sample(docs, labels, "toxic", training, per_class)
     rows = sample.where(F.length("text") <= TRAINING_CHARS).orderBy(F.xxhash64("text")).collect()
     texts, toxic = [r["text"] for r in rows], [r["label"] for r in rows]
-    chosen = toxic_stems(texts, toxic)
-    return fit_chain(ToxicityModel(dict.fromkeys(["", *chosen], 0.0), np.zeros((2, 2))), texts)
+    model = untrained(toxic_stems(texts, toxic))
+    rows = [(row, y) for text, y in zip(texts, toxic, strict=True) for row in stretches(model, text) if len(row)]
+    return fit_chain(model, [row for row, _ in rows], [y for _, y in rows])
 
 
-class _Emissions(dict):
-    """Emission odds by word, computed at first sight; emptied when it grows too large."""
+class _Places(dict):
+    """Rows of the emission table by word, looked up at first sight; emptied when it grows too large."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        odds = self[word] = float(np.exp(self.model.weights[self.model.feature(word)]))
-        return odds
+        place = self[word] = self.model.place(word)
+        return place
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
@@ -174,7 +202,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
 
     Whole texts are tagged. Null texts and texts without words score 0 and have no spans.
     """
-    links = np.exp(model.links)
+    links, emissions = np.exp(model.links), np.exp(model.weights)
 
     def tagged(texts: list[str], odds: list[np.ndarray]) -> Iterator[tuple[float, str]]:
         lengths = np.array([len(o) for o in odds], np.int64)
@@ -188,7 +216,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
 
     @arrow_udf("struct<score:double,spans:string>")
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        emissions = _Emissions(model)
+        known = _Places(model)
         for batch in batches:
             done: list[tuple[float, str]] = []
             texts: list[str] = []
@@ -196,7 +224,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
             waiting = 0
             for value in batch:
                 texts.append(text := value.as_py() or "")
-                odds.append(np.array([emissions[w] for w in WORD.findall(text)], np.float64))
+                places = np.array([known[w] for w in WORD.findall(text)], np.int64)
+                odds.append(emissions[places, near_counts(places > 0)])
                 waiting += len(odds[-1])
                 if waiting >= TOKENS_AT_ONCE:
                     done += tagged(texts, odds)
