@@ -80,6 +80,25 @@ def test_secrets(spark):
     assert clean[0] is None and clean[2] == f"é {credentials.MASK}." and clean[4] == f"{credentials.MASK} {credentials.MASK}"
 
 
+def test_private_keys_are_masked_whole(spark):
+    # made-up keys for the test
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIB" + "aB3/x+Z9" * 7, "q7" * 32, "Zz09aQ=="]
+    body, mask = "\n".join(lines), credentials.MASK
+    cases = [
+        (f"see {begin}\n{body}\n{end}\nand more", f"see {mask}\nand more"),
+        (f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\n{end}", mask),
+        (f"{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\nThe text goes on.", f"{mask}\nThe text goes on."),
+        (f'"{begin}\\n' + "\\n".join(lines) + f'\\n{end}\\n"', f'"{mask}\\n"'),
+        (f"{begin} {' '.join(lines)} then words", f"{mask} then words"),
+        (f"{begin}\n{lines[0]}\n{begin}\n{body}\n{end}.", f"{mask}\n{mask}."),
+        (f"The line {begin} opens a key.", f"The line {mask} opens a key."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    clean = {r["doc_id"]: r["text"] for r in credentials.without_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(cases))] == [expected for _, expected in cases]
+
+
 def test_trigram_queries_admit_every_match():
     assert credentials.trigram_query("ab") is None and credentials.trigram_query("(abc|de)x") is None
     assert credentials.trigram_query("abcd?e") == "abc"

@@ -42,9 +42,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# what follows the first line of a private key: all up to its last line; where that is missing, header
+# fields, stretches of base64 (apart by white space, quotes or escaped line ends) and a shorter last one
+KEY_APART = r"""(?:\\[nr]|[\s"'>#+,|*])*+"""
+KEY_BODY = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{KEY_APART}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{KEY_APART}[A-Za-z0-9+/]{{20,}}+=*+)++"
+    rf"(?:{KEY_APART}[A-Za-z0-9+/]++(?:=++|(?=[^\S\n]*(?:\n|\\n|\Z))))?|)"
+)
 # public formats of credentials that carry their own marker
 MARKED_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
