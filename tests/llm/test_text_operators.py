@@ -142,6 +142,13 @@ def test_mixture_meets_budgets(spark):
     assert per_doc.where("n <> e").isEmpty()
 
 
+def test_default_mixture_draws_as_many_tokens_as_there_are(spark):
+    rows = [(i, "w " * (1 + i % 7), "en" if i % 3 else "de", "web") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    total = sum(1 + i % 7 for i in range(900))
+    assert total <= mixing.by_form_language_source(docs).agg(F.sum("tokens")).first()[0] < total + 2 * 7
+
+
 def test_models_on_held_out_documents(spark, sf001, odd_docs):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     scored = quality.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")

@@ -26,7 +26,7 @@ WEIGHTS = {
     "short/en": 4.0, "short/de": 2.0, "short/fr": 2.0, "short/es": 2.0,
 }
 LONG_FROM = 8_000
-BUDGET_SHARE = 0.6
+BUDGET_SHARE = 1.0  # as many tokens as there are; groups short of their share are repeated
 EPOCHS = 4
 
 
