@@ -62,10 +62,12 @@ def test_measures_equal_brute_force(odd_docs):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
-def test_rules_keep_clean_documents(spark, sf001):
-    found = rules.document_rules(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id").where("not base_failed")
+@pytest.mark.parametrize(("size", "junk"), [("sf0.01", 0.1), ("sf0.1", 0.05)])
+def test_rules_keep_clean_documents(spark, sf001, size, junk):
+    folder = os.path.join(os.path.dirname(sf001), size)
+    found = rules.document_rules(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("not base_failed")
     shares = {r["quality"]: r["share"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
-    assert shares[1] > 0.97 and shares[0] < 0.8
+    assert shares[1] > 0.99 and shares[0] < junk
 
 
 def test_secrets(spark):

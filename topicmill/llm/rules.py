@@ -2,7 +2,8 @@
 
 Word unigrams and bigrams are hashed into buckets. Two multinomials are counted over
 all documents: one over the whole corpus, one over documents that look edited. A
-document's verdict compares the mean log ratio of its n-grams with a fixed threshold.
+document's verdict compares the mean log ratio of its n-grams with a threshold taken
+from documents of edited form and any length: a low quantile of their own log ratios.
 Everything is built from Spark SQL functions.
 """
 
@@ -13,6 +14,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.session import staged
+
 from .corpus import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -21,7 +24,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 WINDOW = 5
 BUCKETS = 16_384
 SMOOTHING = 1.0
-KEEP_FROM = -0.2
+EDITED_BELOW = 0.001  # share of the documents of edited form that may fall below the threshold
 
 
 def _from(items: Column, first: int) -> Column:
@@ -68,13 +71,13 @@ def with_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def looks_edited(text: Column) -> Column:
+def looks_edited(text: Column, least_words: int = 50) -> Column:
     """Documents whose form speaks for edited prose; they make up the trusted multinomial.
 
-    At least 50 words, no junk symbols, no repeated line, few exclamation marks.
+    At least ``least_words`` words, no junk symbols, no repeated line, few exclamation marks.
     """
     return (
-        (F.col("n_words") >= 50) & (F.col("n_symbols") == 0) & (F.col("n_dup_lines") == 0)
+        (F.col("n_words") >= least_words) & (F.col("n_symbols") == 0) & (F.col("n_dup_lines") == 0)
         & (100 * (F.length(text) - F.length(F.translate(text, "!", ""))) < F.col("n_words"))
     )
 
@@ -95,22 +98,32 @@ def log_ratios(measured: DataFrame, trusted: Column) -> list[float]:
     ]
 
 
-def with_verdict(measured: DataFrame, ratios: list[float], keep_from: float = KEEP_FROM) -> DataFrame:
-    """``measured`` with ``log_ratio`` (mean over the n-grams; 0 without any), ``base_failed`` and ``kept``."""
+def with_log_ratio(measured: DataFrame, ratios: list[float]) -> DataFrame:
+    """``measured`` with ``log_ratio``, the mean over the n-grams; 0 without any."""
     weights = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")  # folds to a constant
     total = F.aggregate("grams", F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
+    return measured.withColumn("log_ratio", total / F.greatest(F.size("grams"), F.lit(1)))
+
+
+def keep_threshold(scored: DataFrame) -> float:
+    """The log ratio that all but ``EDITED_BELOW`` of the ``edited`` documents reach; 0 if there are none."""
+    found = scored.where("edited").agg(F.percentile_approx("log_ratio", EDITED_BELOW, 100_000)).first()[0]
+    return found or 0.0
+
+
+def with_verdict(scored: DataFrame, keep_from: float) -> DataFrame:
+    """``scored`` with ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (
-        measured.withColumn("log_ratio", total / F.greatest(F.size("grams"), F.lit(1)))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= keep_from))
-    )
+    return scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= keep_from))
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts and verdict of every document."""
-    measured = with_measures(read_table(spark, folder, "documents").select("doc_id", "text"))
-    ratios = log_ratios(measured, looks_edited(F.coalesce("text", F.lit(""))))
-    return with_verdict(measured, ratios).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    measured = with_measures(docs)
+    scored = with_log_ratio(measured, log_ratios(measured, looks_edited(text))).withColumn("edited", looks_edited(text, 10))
+    scored = staged(scored.drop("text", "grams"), "rules")
+    return with_verdict(scored, keep_threshold(scored)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
     )
