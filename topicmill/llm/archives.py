@@ -27,6 +27,7 @@ from .corpus import read_table
 
 PAGES_PER_FILE = 5_000
 BATCH_BYTES = 1 << 24
+STEP_BYTES = 1 << 15
 END = b"\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
@@ -140,18 +141,21 @@ def record_at(data: bytes, at: int) -> tuple[dict, int]:
 
 def _whole_member(data: bytes, at: int) -> tuple[list[dict], int]:
     """The records in the gzip member at ``at``, and where the member ends."""
-    member = zlib.decompressobj(31)
-    try:
-        text = member.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise DamagedError("broken member") from error
-    if not member.eof:
-        raise DamagedError("member without end")
-    found, place = [], 0
+    member, parts, end = zlib.decompressobj(31), [], at
+    while not member.eof:
+        if end >= len(data):
+            raise DamagedError("member without end")
+        try:  # in steps, as what follows the member is copied each time
+            parts.append(member.decompress(data[end: end + STEP_BYTES]))
+        except zlib.error as error:
+            raise DamagedError("broken member") from error
+        end += STEP_BYTES
+    end = min(end, len(data)) - len(member.unused_data)
+    text, found, place = b"".join(parts), [], 0
     while place < len(text):
         record, place = record_at(text, place)
         found.append(record)
-    return found, len(data) - len(member.unused_data)
+    return found, end
 
 
 def salvaged(data: bytes) -> Iterator[dict]:

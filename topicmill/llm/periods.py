@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 LEAST_WORDS = 24
 LEAST_PERIODS = 3
-CHUNK_WORDS = 1 << 18
+CHUNK_WORDS = 1 << 17
 RUN_TYPE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 MIX = 0x9E3779B97F4A7C15
 
