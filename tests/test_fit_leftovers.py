@@ -21,9 +21,36 @@ def corpus(spark):
     return C.Corpus(docs, C.Vocabulary.collect(C.vocabulary_frame(docs)))
 
 
-def test_em_fit_leaves_no_checkpoint_files(spark, corpus):
-    L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, L.EM, k=2, iterations=12, checkpoint_interval=3)
-    assert not [n for n in fs.list_names(spark, checkpoint_root(spark)) if n.startswith("fit-checkpoints")]
+def test_em_fits_leave_no_files_and_keep_the_folder(spark, corpus):
+    before = checkpoint_root(spark), spark.sparkContext.getCheckpointDir()
+    for _ in range(3):
+        L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, L.EM, k=2, iterations=12, checkpoint_interval=3)
+    assert (checkpoint_root(spark), spark.sparkContext.getCheckpointDir()) == before
+    assert not fs.list_names(spark, spark.sparkContext.getCheckpointDir())
+
+
+def test_folder_without_a_setting(spark, tmp_path):
+    """Where no folder is set, the path stays the same after each use, and a cluster without shared storage is refused."""
+    class Context:
+        master, folder = "local[2]", None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, path):
+            self.folder = f"{path}/own"
+
+    class Session:
+        conf, sparkContext = {"spark.sql.warehouse.dir": "file:/warehouse"}, Context()
+
+    session = Session()
+    assert [checkpoint_root(session) for _ in range(3)] == ["file:/warehouse/checkpoints/own"] * 3
+    session.sparkContext = Context()
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+    session.conf = {"spark.sql.warehouse.dir": "hdfs://name/warehouse"}
+    assert checkpoint_root(session) == "hdfs://name/warehouse/checkpoints/own"
 
 
 def test_em_sweep_fits_and_scores_every_run(spark, corpus):

@@ -96,3 +96,39 @@ def test_empty_vocabulary_is_rejected(spark):
     assert corpus.vocabulary.size == 0
     with pytest.raises(ValueError):
         corpus.vectors()
+
+
+def test_fits_at_once_equal_fits_in_turn(spark, corpus, tmp_path):
+    runs = [Run(i, 0.1 * i, 0.1, 2 + i % 3, 3) for i in range(1, 7)]
+    results = [S.run_sweep(corpus, runs, "Online", str(tmp_path / str(n)), at_once=n) for n in (1, 6)]
+    one, many = (sorted(map(tuple, r.topics(spark).select("run_id", "topic", "term_words").collect())) for r in results)
+    assert one == many
+
+
+def test_a_failed_fit_leaves_the_others_complete(spark, corpus, tmp_path, monkeypatch):
+    fit = S.L.fit_topics
+
+    def broken(*args, **params):
+        if params["k"] == 4:
+            raise MemoryError("no room")
+        return fit(*args, **params)
+
+    monkeypatch.setattr(S.L, "fit_topics", broken)
+    out = str(tmp_path / "sweep")
+    with pytest.raises(MemoryError) as error:
+        S.run_sweep(corpus, RUNS, "Online", out)
+    assert "[2]" in error.value.__notes__[0]
+    assert [fs.is_complete(spark, S.topics_path(out, i)) for i in (1, 2, 5)] == [True, False, True]
+    kept = S.run_sweep(corpus, RUNS, "Online", str(tmp_path / "other"), keep_going=True)
+    assert set(kept.failures) == {2} and [r["run_id"] for r in kept.records] == [1, 5]
+    monkeypatch.setattr(S.L, "fit_topics", fit)
+    assert len(S.run_sweep(corpus, RUNS, "Online", out, resume=True).records) == 3
+
+
+def test_resume_scores_runs_that_lack_scores(spark, corpus, tmp_path):
+    out = str(tmp_path / "sweep")
+    S.run_sweep(corpus, RUNS[:2], "Online", out)
+    scored = S.run_sweep(corpus, RUNS[:2], "Online", out, evaluate=True, resume=True)
+    assert all(r["test_log_perplexity"] > 0 for r in scored.records)
+    again = S.run_sweep(corpus, RUNS[:2], "Online", out, resume=True)
+    assert again.records == scored.records

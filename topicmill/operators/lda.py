@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from ..session import checkpoint_root, fresh_path
-from ..sources import fs
+from ..session import passing_checkpoints
 from .corpus import Vocabulary, vector_nnz
 
 EM = "EM"
@@ -133,9 +132,6 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
         subsamplingRate=subsampling_rate, learningOffset=learning_offset, learningDecay=learning_decay,
         optimizeDocConcentration=optimize_doc_concentration,
     )
-    # the fit checkpoints to a folder of its own, which goes once all that needs the graph is known
-    checkpoints = fresh_path(spark, "fit-checkpoints")
-    spark.sparkContext.setCheckpointDir(checkpoints)
     extra = {}
     data = vectors
     owned = None
@@ -143,17 +139,16 @@ def fit_topics(vectors: DataFrame, vocabulary: Vocabulary, optimizer: str, k: in
         owned = training_input(vectors, num_partitions, features=features).persist(StorageLevel.MEMORY_AND_DISK)
         data = owned
     try:
-        start = time.monotonic()
-        model = lda.fit(data)
-        seconds = max(time.monotonic() - start, 0.0)
-        if isinstance(model, DistributedLDAModel):
-            extra["training_log_likelihood"] = float(model.trainingLogLikelihood())
-            model = model.toLocal()
+        with passing_checkpoints(spark):
+            start = time.monotonic()
+            model = lda.fit(data)
+            seconds = max(time.monotonic() - start, 0.0)
+            if isinstance(model, DistributedLDAModel):
+                extra["training_log_likelihood"] = float(model.trainingLogLikelihood())
+                model = model.toLocal()
     finally:
         if owned is not None:
             owned.unpersist()
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        fs.delete(spark, checkpoints)
     return TopicModel(model, opt, k, alpha, beta, iterations, vocabulary, seconds, seed, extra)
 
 
@@ -192,13 +187,12 @@ def label_terms(topics: DataFrame, vocab_df: DataFrame, indices_col: str = "term
 
 def describe_topics(tm: TopicModel, n_terms: int = N_TERMS) -> DataFrame:
     """One row per topic: its ``min(n_terms, V)`` heaviest term indices, weights and words."""
-    spark = SparkSession.getActiveSession()
     raw = tm.model.describeTopics(min(n_terms, tm.vocabulary.size)).select(
         F.col("topic").cast("int").alias("topic"),
         F.col("termIndices").cast("array<int>").alias("term_indices"),
         F.col("termWeights").cast("array<double>").alias("term_weights"),
     )
-    return label_terms(raw, tm.vocabulary.frame(spark)).select(*TOPICS_SCHEMA.fieldNames()).orderBy("topic")
+    return label_terms(raw, tm.vocabulary.frame(raw.sparkSession)).select(*TOPICS_SCHEMA.fieldNames()).orderBy("topic")
 
 
 def topic_term_matrix(tm: TopicModel) -> DataFrame:
@@ -208,14 +202,13 @@ def topic_term_matrix(tm: TopicModel) -> DataFrame:
     bounded by the vocabulary cap), so EM needs no per-partition queues as long
     as the vocabulary; the k rows are spread before they are exploded.
     """
-    spark = SparkSession.getActiveSession()
     v = tm.vocabulary.size
     full = tm.scorer().describeTopics(v).repartition(max(1, tm.k))
     long = full.select(
         F.col("topic").cast("int").alias("topic"),
         F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"), F.col("termWeights").alias("weight"))),
     )
-    vocab = tm.vocabulary.frame(spark).select("term_index", "term")
+    vocab = tm.vocabulary.frame(full.sparkSession).select("term_index", "term")
     return long.join(vocab, "term_index").select(
         "topic", F.col("term_index").cast("int"), "term", F.col("weight").cast("double")
     )

@@ -2,38 +2,71 @@
 
 Jobs that cut lineage or write intermediate tables do so under the folder the
 cluster names in ``spark.checkpoint.dir``, which must be shared storage on a
-cluster (HDFS, S3, ...). Where it is unset, a folder in the warehouse serves, which
+cluster (HDFS, S3, ...). Where it is unset, a folder in the warehouse serves, if that
 is shared too. Nothing here falls back to a machine's temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .sources import fs
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_blocks: list[str] = []
+_blocks_lock = Lock()
+_files_before: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, or one in the warehouse when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; where that is unset, the context's checkpoint folder.
+
+    A context without one gets a folder in the warehouse, once. On a cluster that folder
+    must not be a machine's own, so there a local warehouse is refused.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and urlsplit(warehouse).scheme in ("", "file"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to shared storage: the warehouse {warehouse} is a local folder")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
+    return sc.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints to the shared folder; return that folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+@contextmanager
+def passing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside may checkpoint; what they leave is deleted when the last such block of the process ends.
+
+    Model fits lose track of some of their checkpoint files, so files count as theirs if they
+    appear while fits run. Other threads should not call ``checkpoint()`` meanwhile, but
+    write a table, as ``staged`` does.
+    """
+    root, sc = checkpoint_root(spark), spark.sparkContext
+    with _blocks_lock:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        folder = sc.getCheckpointDir()
+        if not _blocks:
+            _files_before.update(fs.list_names(spark, folder))
+        _blocks.append(folder)
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            _blocks.pop()
+            if not _blocks:
+                for name in set(fs.list_names(spark, folder)) - _files_before:
+                    fs.delete(spark, f"{folder}/{name}")
+                _files_before.clear()
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
