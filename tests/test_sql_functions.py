@@ -1,4 +1,4 @@
-"""Session SQL functions: noun selection and index-to-word lookup, inline and broadcast forms."""
+"""Session SQL functions: noun selection and index-to-word lookup, with small and large tables."""
 
 from __future__ import annotations
 
@@ -15,16 +15,30 @@ def run(spark, fn, arg_sql):
 
 def test_postagger_inline(spark):
     lex = Lexicon.load(spark.createDataFrame(ROWS, "word string, tag string"))
-    register_postagger(spark, lex.words_by_tag)
+    register_postagger(spark, lex)
     assert run(spark, "postagger", "array('pizza', 'great', 'fries', 'pizza')") == ["pizza", "fries", "pizza"]
     assert run(spark, "postagger", "array('quickly', 'walked', '2019')") == []
     assert run(spark, "postagger", "CAST(NULL AS ARRAY<STRING>)") is None
 
 
-def test_postagger_broadcast_form(spark):
-    register_postagger(spark, None, dict(ROWS), name="postagger_big")
-    assert run(spark, "postagger_big", "array('table', 'terrible', 'vegas', 'walking')") == ["table", "vegas"]
-    assert run(spark, "postagger_big", "CAST(NULL AS ARRAY<STRING>)") is None
+def test_large_lexicon_gives_the_same_nouns(spark):
+    words = [(f"it's{i}ly", "NNS" if i % 2 else "RB") for i in range(3_000)] + ROWS
+    table = spark.createDataFrame(words, "word string, tag string")
+    for most, name in ((10_000, "small"), (100, "large")):
+        register_postagger(spark, Lexicon.load(table, max_inline_words=most), name)
+    asked = spark.createDataFrame([([w for w, _ in words] + ["walking", "42", "new"],), (None,), ([],)], "tokens array<string>")
+    found = asked.selectExpr("small(tokens) AS small", "large(tokens) AS large")
+    assert "Python" not in found._jdf.queryExecution().toString()
+    small, large = zip(*found.collect(), strict=True)
+    assert small == large and small[1:] == (None, []) and len(small[0]) == 1_504
+
+
+def test_term_lookup_of_a_full_vocabulary(spark):
+    terms = [f"wörd\\{i}'\"" for i in range(262_144)]
+    register_term_lookup(spark, terms, "full_lookup")
+    found = spark.range(0, 262_144, 9_999).selectExpr("id", "full_lookup(array(CAST(id AS INT), NULL)) AS words")
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert all(r["words"] == [terms[r["id"]], None] for r in found.collect())
 
 
 def test_term_lookup(spark):

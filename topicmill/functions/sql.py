@@ -1,85 +1,70 @@
 """SQL access to noun selection and index-to-word lookup.
 
-``postagger(array<string>)`` is a session SQL function whose body is the same
-native expression the DataFrame path uses (hash-set membership plus suffix
-rules), so SQL callers get whole-stage code generation too. A lexicon too
-large to inline, and ``termindicestowords(array<int>)`` (whose table is the
-whole vocabulary), are served by Arrow-batched pandas UDFs over a broadcast
-variable instead of a literal embedded in the plan.
+``postagger(array<string>)`` and ``termindicestowords(array<int>)`` are session SQL
+functions made of native expressions, so no Python runs per row. Their tables, the
+lexicon and the vocabulary, are constants of the plan: Spark folds them once per query.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from .text import NOUN_TAG_MARK
 
-# Most lexicon words broadcast to the SQL tagging function when the lexicon is too large to inline.
-MAX_BROADCAST_LEXICON = 2_000_000
+# Words of a large lexicon that share a bucket, on average.
+BUCKET_WORDS = 8
 
 
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _noun_condition_sql(words_by_tag: dict[str, list[str]]) -> str:
+def _constant(values: list, sql_type: str) -> str:
+    """SQL text of a constant ``values``, as JSON in one literal: quick to parse, however many there are."""
+    return f"from_json({_sql_string(json.dumps(values, ensure_ascii=False))}, '{sql_type}')"
+
+
+def _listed(words: list[str]) -> str:
+    return f"t IN ({', '.join(_sql_string(w) for w in words)})" if words else "false"
+
+
+def _bucketed(words: DataFrame) -> str:
+    """SQL text that tells whether ``t`` is among ``words`` (word): a look into its bucket of a constant table."""
+    buckets = max(1, words.count() // BUCKET_WORDS)
+    place = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")
+    table: list[list[str]] = [[] for _ in range(buckets)]
+    for row in words.groupBy(place).agg(F.collect_list("word").alias("words")).toLocalIterator():
+        table[row["bucket"]] = row["words"]
+    return f"array_contains(get({_constant(table, 'array<array<string>>')}, CAST(pmod(xxhash64(t), {buckets}) AS INT)), t)"
+
+
+def _noun_condition(lexicon) -> str:
     """SQL text of the noun test on lambda variable ``t``, same rules as :func:`text.is_noun`."""
-    nouns = sorted({w for tag, ws in words_by_tag.items() if NOUN_TAG_MARK in tag for w in ws})
-    others = sorted({w for tag, ws in words_by_tag.items() if NOUN_TAG_MARK not in tag for w in ws})
+    if lexicon.inline:
+        words = {mark: sorted({w for tag, ws in lexicon.words_by_tag.items() if (NOUN_TAG_MARK in tag) == mark for w in ws})
+                 for mark in (True, False)}
+        nouns, others = _listed(words[True]), _listed(words[False])
+    else:
+        marked = F.col("tag").contains(NOUN_TAG_MARK)
+        nouns, others = _bucketed(lexicon.table.where(marked)), _bucketed(lexicon.table.where(~marked))
     rule = ("(CASE WHEN t RLIKE '^\\\\p{Nd}+$' THEN 'CD' WHEN endswith(t, 'ly') THEN 'RB' "
             "WHEN endswith(t, 'ing') THEN 'VBG' WHEN endswith(t, 'ed') THEN 'VBD' "
             "WHEN endswith(t, 'ble') OR endswith(t, 'ous') OR endswith(t, 'ful') OR endswith(t, 'ive') "
             f"THEN 'JJ' ELSE 'NN' END) LIKE '%{NOUN_TAG_MARK}%'")
-    parts = ["CASE"]
-    if nouns:
-        parts.append(f"WHEN t IN ({', '.join(_sql_string(w) for w in nouns)}) THEN true")
-    if others:
-        parts.append(f"WHEN t IN ({', '.join(_sql_string(w) for w in others)}) THEN false")
-    parts.append(f"ELSE {rule} END")
-    return " ".join(parts)
-
-
-def _rule_tag(t: str) -> str:
-    """Python twin of :func:`text.suffix_tag`, for the UDF path only."""
-    if t.isdecimal():
-        return "CD"
-    for ends, tag in (("ly", "RB"), ("ing", "VBG"), ("ed", "VBD")):
-        if t.endswith(ends):
-            return tag
-    if t.endswith(("ble", "ous", "ful", "ive")):
-        return "JJ"
-    return "NN"
-
-
-def register_postagger(spark: SparkSession, words_by_tag: dict[str, list[str]] | None,
-                       lexicon_tags: dict[str, str] | None = None, name: str = "postagger") -> None:
-    """Register ``name(array<string>) -> array<string>``: the noun tokens, in order; null stays null.
-
-    With an inline lexicon (``words_by_tag``) the function is a SQL expression;
-    otherwise ``lexicon_tags`` (word -> tag) is broadcast to a pandas UDF.
-    """
-    if words_by_tag is not None:
-        body = f"filter(tokens, t -> {_noun_condition_sql(words_by_tag)})"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(tokens ARRAY<STRING>) "
-                  f"RETURNS ARRAY<STRING> RETURN {body}")
-        return
-    bc = spark.sparkContext.broadcast(dict(lexicon_tags or {}))
+    return f"CASE WHEN {nouns} THEN true WHEN {others} THEN false ELSE {rule} END"
 
-    @F.pandas_udf(ArrayType(StringType()))
-    def tagger(tokens: pd.Series) -> pd.Series:
-        tags = bc.value
 
-        def nouns(ts):
-            if ts is None:
-                return None
-            return [t for t in ts if NOUN_TAG_MARK in tags.get(t, _rule_tag(t))]
-
-        return tokens.map(nouns)
+def register_postagger(spark: SparkSession, lexicon, name: str = "postagger") -> None:
+    """Register ``name(array<string>) -> array<string>``: the noun tokens, in order; null stays null.
 
-    spark.udf.register(name, tagger)
+    A lexicon too large for a list of words becomes a table of hash buckets, which the
+    driver must be able to hold, as with any dictionary.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(tokens ARRAY<STRING>) RETURNS ARRAY<STRING> "
+              f"RETURN filter(tokens, t -> {_noun_condition(lexicon)})")
 
 
 def register_term_lookup(spark: SparkSession, terms: list[str], name: str = "termindicestowords") -> None:
@@ -87,36 +72,11 @@ def register_term_lookup(spark: SparkSession, terms: list[str], name: str = "ter
 
     An index outside the vocabulary gives null at that position.
     """
-    bc = spark.sparkContext.broadcast(list(terms))
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def lookup(indices: pd.Series) -> pd.Series:
-        vocab = bc.value
-        n = len(vocab)
-
-        def words(ix):
-            if ix is None:
-                return None
-            return [vocab[int(i)] if i is not None and 0 <= int(i) < n else None for i in ix]
-
-        return indices.map(words)
-
-    spark.udf.register(name, lookup)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(indices ARRAY<INT>) RETURNS ARRAY<STRING> "
+              f"RETURN transform(indices, i -> get({_constant(terms, 'array<string>')}, i))")
 
 
 def register_sql_functions(spark: SparkSession, lexicon, vocabulary) -> None:
-    """Register ``postagger`` (from a cleaned lexicon) and ``termindicestowords`` (from a vocabulary).
-
-    A lexicon too large to inline is broadcast to the UDF only up to
-    ``MAX_BROADCAST_LEXICON`` words; larger ones are served by the DataFrame
-    path (``operators.prepare.with_nouns``), which joins instead.
-    """
-    if lexicon.inline:
-        register_postagger(spark, lexicon.words_by_tag)
-    else:
-        rows = lexicon.table.limit(MAX_BROADCAST_LEXICON + 1).collect()
-        if len(rows) > MAX_BROADCAST_LEXICON:
-            raise ValueError(f"lexicon has more than {MAX_BROADCAST_LEXICON} words; tag with the DataFrame "
-                             "operators, which join the lexicon instead of broadcasting it")
-        register_postagger(spark, None, {r["word"]: r["tag"] for r in rows})
+    """Register ``postagger`` (from a cleaned lexicon) and ``termindicestowords`` (from a vocabulary)."""
+    register_postagger(spark, lexicon)
     register_term_lookup(spark, vocabulary.terms)

@@ -4,24 +4,27 @@ The variational bound and its log perplexity are MLlib's (one distributed pass
 per split). The bound includes a topic-prior term that does not depend on the
 scored documents and differs in kind between EM and Online models, so the
 comparable score subtracts it (it is the bound on an empty corpus). The
-plug-in score and coherence are plain aggregations over count vectors.
+plug-in score compares count vectors with the topic matrix in Arrow batches;
+coherence is a plain aggregation.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from ..functions.hashing import TEST, TRAIN
-from .corpus import Corpus, long_counts, vector_total
-from .lda import TopicModel, topic_term_matrix
+from .corpus import Corpus, vector_total
+from .lda import TopicModel
 
 SPLITS = (TRAIN, TEST)
-# Largest k x V topic table that is broadcast to score documents; beyond it the join shuffles.
-MAX_BROADCAST_CELLS = 8_000_000
 
 
 def token_count(vectors: DataFrame) -> int:
@@ -84,25 +87,40 @@ def comparable_rows(tm: TopicModel, corpus: Corpus, bounds) -> list[tuple[str, s
     return [(s, tm.optimizer, (-(ll - prior) / n) if ll is not None and n > 0 else None, n) for s, ll, n in bounds]
 
 
-def phi_by_term(tm: TopicModel) -> DataFrame:
-    """term_index -> array of the k topics' probabilities for that term."""
-    long = topic_term_matrix(tm)
-    return long.groupBy("term_index").agg(F.sort_array(F.collect_list(F.struct("topic", "weight"))).alias("_p")) \
-        .select("term_index", F.col("_p.weight").alias("phi"))
+def term_probabilities(tm: TopicModel) -> np.ndarray:
+    """Each topic's probability of each vocabulary term, as a k x V matrix."""
+    weights = tm.scorer().topicsMatrix().toArray().T
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def plug_in_scores(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns with ``ll`` and ``tokens`` of every row: sum_w n_dw ln(sum_k theta_dk phi_kw) and sum_w n_dw.
+
+    theta is inferred per row. Whole count vectors are scored in batches against the topic
+    matrix, which workers hold as they hold the model, so nothing is shuffled or joined.
+    """
+    phi = vectors.sparkSession.sparkContext.broadcast(term_probabilities(tm))
+
+    @arrow_udf("double")
+    def score(theta: pa.Array, indices: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(indices)), pc.list_value_length(indices).to_numpy())
+        terms, shares = indices.flatten().to_numpy(), theta.flatten().to_numpy().reshape(len(theta), -1)
+        chance = np.zeros(len(rows))
+        for share, words in zip(shares.T, phi.value, strict=True):
+            chance += share[rows] * words[terms]
+        return pa.array(np.bincount(rows, counts.flatten().to_numpy() * np.log(chance), minlength=len(indices)))
+
+    features = F.unwrap_udt("features")
+    scored = tm.scorer().transform(vectors)
+    theta = vector_to_array("topicDistribution")
+    found = score(theta, features.getField("indices"), features.getField("values"))
+    return scored.select(*keep, found.alias("ll"), vector_total("features").cast("long").alias("tokens"))
 
 
 def plug_in_rows(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[str, str, float | None, int]]:
     """Per split: -(1/T) sum n_dw ln(sum_k theta_dk phi_kw), theta inferred per document."""
-    phi = phi_by_term(tm)
-    if tm.k * tm.vocabulary.size <= MAX_BROADCAST_CELLS:
-        phi = F.broadcast(phi)
-    scored = tm.scorer().transform(corpus.vectors().where(F.col("split").isin(list(splits)))).withColumn(
-        "theta", vector_to_array("topicDistribution"))
-    counts = long_counts(scored, ["split", "theta"])
-    terms = counts.join(phi, "term_index")
-    dot = F.aggregate(F.zip_with("theta", "phi", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    agg = terms.groupBy("split").agg(
-        F.sum(F.col("count") * F.log(dot)).alias("ll"), F.sum("count").alias("tokens")).collect()
+    scored = plug_in_scores(tm, corpus.vectors().where(F.col("split").isin(list(splits))), ["split"])
+    agg = scored.groupBy("split").agg(F.sum("ll").alias("ll"), F.sum("tokens").alias("tokens")).collect()
     got = {r["split"]: (r["ll"], int(r["tokens"])) for r in agg}
     rows = []
     for s in splits:
