@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..session import fresh_path
+from ..sources import fs
+from ..sources.lines import read_lines
 from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, strip_ws
 from ..sources.tables import Tables
 
@@ -50,6 +52,23 @@ def review_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{target}/reviews_clean")
 
 
+def load_review_files(spark: SparkSession, path: str, out_dir: str | None = None, mode: str = "error") -> DataFrame:
+    """Load JSON Lines files of the feed: good lines to ``reviews``, broken ones to ``lines_quarantine``.
+
+    Both tables are under ``out_dir``. Broken lines stay as they are, each with its reason
+    (see ``sources.lines``), so they can be mended and loaded again. The files are parsed
+    once, to a table that goes when both are written. Returns the loaded reviews.
+    """
+    target = out_dir or fresh_path(spark, "review-files")
+    lines = fresh_path(spark, "review-lines")
+    read_lines(spark, path, REVIEW_SCHEMA).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(lines)
+    parsed = spark.read.parquet(lines)
+    parsed.where("reason is not null").select("line", "reason").write.mode(mode).parquet(f"{target}/lines_quarantine")
+    parsed.where("reason is null").select("record.*").write.mode(mode).parquet(f"{target}/reviews")
+    fs.delete(spark, lines)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{target}/reviews")
+
+
 def epoch_seconds(ts: str) -> float:
     dt = datetime.fromisoformat(ts)
     if dt.tzinfo is None:

@@ -56,8 +56,12 @@ def _reader_format(path: str, fmt: str | None) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
-    """Read Parquet or JSON Lines at ``path`` with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).format(_reader_format(path, fmt)).load(path)
+    """Read Parquet or JSON Lines at ``path`` with a declared schema (no inference pass).
+
+    A JSON line that can't be read stops the job instead of becoming a row of nulls;
+    ``plans.ingest.load_review_files`` sets such lines aside.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").format(_reader_format(path, fmt)).load(path)
 
 
 def read_reviews(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -77,8 +81,11 @@ def read_corpus(
     schema: StructType | str | None = None,
     fmt: str | None = None,
 ) -> DataFrame:
-    """Any document table reduced to its id and text columns (renamed review_id, text)."""
-    reader = spark.read.format(_reader_format(path, fmt))
+    """Any document table reduced to its id and text columns (renamed review_id, text).
+
+    A JSON line that can't be read stops the job.
+    """
+    reader = spark.read.option("mode", "FAILFAST").format(_reader_format(path, fmt))
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
