@@ -224,9 +224,8 @@ def fitted_prior(tm: TopicModel) -> DataFrame:
 
 def save_topic_model(tm: TopicModel, path: str) -> None:
     """Save the model and its vocabulary together under ``path`` (model/ and vocabulary/)."""
-    spark = SparkSession.getActiveSession()
-    model = tm.model
-    model.write().overwrite().save(f"{path}/model")
+    spark = SparkSession.builder.getOrCreate()  # threads have no active session
+    tm.model.write().overwrite().save(f"{path}/model")
     tm.vocabulary.frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
     meta = [(tm.optimizer, tm.k, tm.alpha, tm.beta, tm.iterations, tm.seed)]
     spark.createDataFrame(meta, "optimizer string, k int, alpha double, beta double, iterations int, seed int") \

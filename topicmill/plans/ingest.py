@@ -95,7 +95,7 @@ def buckets_for(rows: DataFrame) -> int:
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     """``rows`` with their place in the table: the number of buckets and the row's own, by a hash of its id."""
     own = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
-    return rows.select(*REVIEW_COLUMNS, F.lit(buckets).alias("buckets"), own.alias("bucket"))
+    return rows.drop("buckets", "bucket").select("*", F.lit(buckets).alias("buckets"), own.alias("bucket"))
 
 
 def write_review_table(rows: DataFrame, path: str, buckets: int, mode: str = "error", **options: str) -> None:
@@ -107,34 +107,51 @@ def write_review_table(rows: DataFrame, path: str, buckets: int, mode: str = "er
         .partitionBy("buckets", "bucket").parquet(path)
 
 
-def read_review_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored reviews with ``buckets`` and ``bucket``; a table without rows is empty."""
+def read_review_table(spark: SparkSession, path: str, *more: StructField) -> DataFrame:
+    """The stored reviews with ``buckets`` and ``bucket``; a table without rows is empty. ``more`` columns follow the review's."""
     places = [StructField("buckets", IntegerType()), StructField("bucket", IntegerType())]
-    return spark.read.schema(StructType([*REVIEW_SCHEMA.fields, *places])).parquet(path)
+    return spark.read.schema(StructType([*REVIEW_SCHEMA.fields, *more, *places])).parquet(path)
+
+
+def newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest version of each id in ``batch`` that ``stored`` lacks or has an older version of.
+
+    The other columns of the stored row come along as the struct ``old``, null for a new id.
+    """
+    others = [c for c in stored.columns if c not in REVIEW_COLUMNS or c in ("business_id", "loaded_at")]
+    old = stored.select("review_id", version().alias("_stored"), F.struct(*others).alias("old"))
+    found = latest_per_id(batch).join(old, "review_id", "left")
+    return found.where(F.col("_stored").isNull() | (version() > F.col("_stored"))).drop("_stored")
+
+
+def replace_rows(stored: DataFrame, changed: DataFrame, path: str) -> None:
+    """Put ``changed`` (rows with their buckets) in place of the stored rows of the same ids.
+
+    Only buckets that hold a changed row are rewritten. Dynamic overwrite swaps them in when
+    the whole write is done, so it may read the buckets that it replaces.
+    """
+    places = changed.select("buckets", "bucket").distinct().collect()
+    if not places:
+        return
+    keep = stored.where(F.col("bucket").isin([r["bucket"] for r in places]))
+    keep = keep.join(changed.select("review_id"), "review_id", "left_anti")
+    write_review_table(keep.unionByName(changed), path, places[0]["buckets"], "overwrite", partitionOverwriteMode="dynamic")
 
 
 def merge_reviews(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Upsert ``batch`` into the review table at ``path`` in place; return the number of rows changed.
 
     For each id, the batch's latest version replaces the stored one when it is
-    later, or is inserted when the id is new. Only buckets holding a changed row
-    are rewritten. Dynamic overwrite swaps them in when the whole write is done,
-    so it may read the buckets that it replaces.
+    later, or is inserted when the id is new.
     """
     stored = read_review_table(spark, path)
     first = stored.select("buckets").first()
     buckets = first["buckets"] if first else buckets_for(batch)
-    current = stored.select("review_id", version().alias("_stored"))
-    changed = latest_per_id(batch).join(current, "review_id", "left").where(
-        F.col("_stored").isNull() | (version() > F.col("_stored")))
-    changed = in_buckets(changed, buckets).cache()
+    changed = in_buckets(newer_versions(batch, stored).select(*REVIEW_COLUMNS), buckets).cache()
     try:
         n_changed = changed.count()
-        if n_changed == 0:
-            return 0
-        touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-        keep = stored.where(F.col("bucket").isin(touched)).join(changed.select("review_id"), "review_id", "left_anti")
-        write_review_table(keep.unionByName(changed), path, buckets, "overwrite", partitionOverwriteMode="dynamic")
+        if n_changed:
+            replace_rows(stored, changed, path)
         return n_changed
     finally:
         changed.unpersist()

@@ -114,7 +114,10 @@ def fit_snapshot(spark: SparkSession, reviews: DataFrame, lexicon: Lexicon, cuto
                  **params) -> L.TopicModel:
     """Fit on the training rows loaded before the cutoff (the snapshot)."""
     corpus = C.build_corpus(reviews.where(cutoff_col), lexicon)
-    return L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, optimizer, **params)
+    try:
+        return L.fit_topics(corpus.vectors(TRAIN), corpus.vocabulary, optimizer, **params)
+    finally:
+        corpus.release()
 
 
 def topic_scoring_stream(spark: SparkSession, source_dir: str, tm: L.TopicModel, lexicon: Lexicon, out_dir: str,
