@@ -19,6 +19,7 @@ from ..operators import corpus as C
 from ..operators import evaluate as E
 from ..operators import lda as L
 from ..operators import mixtures as M
+from ..operators.similar import nearest_by_cosine
 from ..session import fresh_path, staged
 from ..sources.reviews import business_categories
 from ..sources.tables import Tables
@@ -150,6 +151,14 @@ def business_topic_profile(spark: SparkSession, data_dir: str, optimizer: str =
     return M.business_profile(mix, Tables(spark, data_dir).businesses(), tm.k)
 
 
+def business_similarity_by_topics(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, min_reviews: int = 5,
+                                  n: int = 5, **params) -> DataFrame:
+    """For each business with enough counted reviews, the n others whose topic profiles are most alike, by cosine."""
+    profiles = business_topic_profile(spark, data_dir, optimizer, **params).where(F.col("reviews") >= min_reviews)
+    found = nearest_by_cosine(profiles.select(F.col("business_id").alias("id"), F.col("topic_share").alias("vector")), n)
+    return found.select(F.col("id").alias("business_id"), "rank", F.col("other").alias("other_business_id"), "cosine")
+
+
 def category_topic_profile(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     mix, tm = _mixtures(spark, data_dir, optimizer, ["business_id"], **params)
     return M.category_profile(mix, Tables(spark, data_dir).businesses(), tm.k)
