@@ -96,3 +96,32 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
     assert roots == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, "a b c d e f g"), (5, "a b c d e f g"), (5, "quite other words stand in here"), (5, "quite other words stand in here"), (6, "x y z")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[4]]
+
+
+def test_components_equal_brute_force(spark):
+    draw = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(40)]
+    base = [" ".join(draw.choice(words, 60)) for _ in range(12)]
+    texts = [b.replace(f"w{i}", "new", int(i % 2)) for i in range(8) for b in base] + [None, "", "one two"]
+    rows = [(1000 - i, t) for i, t in enumerate(texts)]
+    found = {r["doc_id"]: r for r in simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    prints = {i: simhash.fingerprint((t or "").encode()) % 2**64 for i, t in rows}
+    root = brute_components(sorted(set(prints.values())))
+    first = {r: min(i for i, p in prints.items() if root[p] == r) for r in set(root.values())}
+    assert {i: r["component_id"] for i, r in found.items()} == {i: first[root[p]] for i, p in prints.items()}
+    assert {i for i, r in found.items() if r["stays"]} == set(first.values())
+
+
+def test_vectors_under_one_id_all_compete(spark):
+    rows = [(0, [1, 0]), (1, [5, 0]), (1, [9, 1]), (2, [7, 0]), (2, [7, 0]), (3, [1, 1])]
+    data = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k(data.where("vec_id = 0"), data, k=3, pivots=2).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(1, 9), (2, 7), (1, 5)]
+    empty = spark.createDataFrame([(1, []), (2, [1.0]), (3, [2.0])], "vec_id long, embedding array<float>")
+    assert [r["vec_id"] for r in topk.integer_vectors(empty).collect()] == [2, 3]

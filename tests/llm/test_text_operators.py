@@ -176,10 +176,10 @@ def test_models_without_any_rows(spark):
     assert language.with_language(one, profiles).first()["language"]["lang_pred"] == language.UNKNOWN
 
 
-def test_every_toxic_word_is_learnt():
+def test_every_toxic_word_is_learnt(spark):
     # made-up texts for the test: each toxic word always stands beside another
-    texts, toxic = ["you idiot and moron there"] * 20 + ["you and he over there"] * 80, [1] * 20 + [0] * 80
-    found = toxicity.toxic_stems(texts, toxic)
+    rows = [("you idiot and moron there", 1)] * 20 + [("you and he over there", 0)] * 80
+    found = toxicity.toxic_stems(spark.createDataFrame(rows, "text string, label int"))
     assert {"idiot", "moron"} <= set(found) and not {"you", "and", "there"} & set(found)
 
 
@@ -195,3 +195,96 @@ def test_chain_marginals_equal_enumeration():
         on = sum(w for s, w in weights.items() if s[i])
         assert forward[i] * backward[i] == pytest.approx(on / (sum(weights.values()) - on))
     assert forward[4] * backward[4] == pytest.approx(1.5)
+
+
+def test_toxic_words_are_learnt_from_anywhere_in_long_texts(spark):
+    # made-up texts for the test: the toxic word stands after 30,000 characters
+    plain = "the road goes on and on "
+    rows = [(i, f"{plain * 1_300} you {'blorgface' if i % 2 else 'neighbour'} {plain}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.trained_toxicity(docs, labels)
+    asked = spark.createDataFrame([(1, "he is a blorgface"), (2, "he is a neighbour")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["toxicity"]["score"] for r in toxicity.with_toxicity(asked, model).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
+def test_long_texts_have_the_same_ngrams_in_chunks(monkeypatch):
+    text = "Über  den Wolken, 12 muß -- die Freiheit\n wohl grenzenlos sein. " * 3
+    whole = dict(zip(*(x.tolist() for x in language.ngrams(text)), strict=True))
+    for size in (1, 2, 3, 7, len(text) - 1, len(text)):
+        monkeypatch.setattr(language, "CHUNK", size)
+        assert dict(zip(*(x.tolist() for x in language.ngrams(text)), strict=True)) == whole
+    letters = [c if c.isalpha() else " " for c in text.lower()]
+    line = f" {' '.join(''.join(letters).split())} "
+    expected = Counter(c for c in line if c != " ") + Counter(line[i:i + 2] for i in range(len(line) - 1))
+    expected += Counter(line[i:i + 3] for i in range(len(line) - 2) if line[i + 1] != " ")
+    assert sorted(whole.values()) == sorted(expected.values())
+
+
+def test_groups_of_weight_0_leave_their_share_to_others(spark):
+    leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "top string, low string, tokens long")
+    found = {(r["top"], r["low"]): r["budget"] for r in mixing.leaf_budgets(leaves, ["top", "low"], {"a/y": 0.0}, 400, 2).collect()}
+    assert found == pytest.approx({("a", "x"): 20, ("a", "y"): 0, ("b", "z"): 380})
+
+
+def test_mixture_takes_the_documents_its_rule_names(spark):
+    """Whole epochs, then the shortest prefix of the seeded order that fills the budget, whatever the columns are called."""
+    rows = [(i, "w " * (1 + i % 7), "big" if i % 3 else "small", "kept", "kept") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, end string, whole string")
+    taken = mixing.mixed(docs, {"group": F.col("source")}, {}, 0.9, epochs=3)
+    assert taken.columns == [*docs.columns, "group", "tokens", "epoch"] and taken.where("end <> 'kept' or whole <> 'kept'").isEmpty()
+    for group in ("big", "small"):
+        own = docs.where(F.col("source") == group).select(
+            "doc_id", F.xxhash64(F.lit(1), "doc_id", "text").alias("place"), mixing.token_count(F.col("text")).alias("n"))
+        size = own.agg(F.sum("n")).first()[0]
+        budget = 0.9 * sum(1 + i % 7 for i in range(400)) / 2
+        whole = int(budget // size)
+        turn, order = F.xxhash64(F.lit(1), F.lit(whole).cast("long"), F.pmod("place", F.lit(mixing.BUCKETS))), F.xxhash64(F.lit(whole).cast("long"), "place")
+        left, expected = budget - whole * size, Counter()
+        for r in own.orderBy(turn, order, "place").collect():
+            expected[r["doc_id"]] = whole + (left > 0)
+            left -= r["n"]
+        found = Counter(r["doc_id"] for r in taken.where(F.col("source") == group).collect())
+        assert found == +expected
+
+
+def test_threshold_does_not_depend_on_partitions(spark):
+    scored = spark.range(200_000).select(F.lit(True).alias("edited"), (F.col("id") % 9_973 / 1_000 - 3).alias("log_ratio"))
+    found = {rules.keep_threshold(scored.repartition(n)) for n in (1, 7, 64)}
+    assert len(found) == 1
+    assert 0 < scored.where(F.col("log_ratio") < found.pop()).count() <= 200_000 * rules.EDITED_BELOW
+
+
+def test_spans_are_the_same_without_the_index(spark):
+    # made-up credentials for the test
+    draw = random.Random(4)
+    parts = ["AKIA", "A1B2C3D4E5F6G7H8", "passWORD", " = ", "token", ":", "0123456789abcdef", "ghp_" + "a1" * 18, "é", " ", "\n", "api_key", "tok"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(500)] + [None, "", "to", "ken=12345678"]
+    import pyarrow as pa
+
+    found = credentials.find_secrets(pa.array(["left out", *texts])[1:])
+    for text, spans in zip(texts, found, strict=True):
+        expected = [
+            (m.start(), i, m.end()) for i, rule in enumerate(credentials.RULES)
+            for m in re.finditer(rule.pattern, text or "", re.ASCII) if len(m[rule.group]) >= rule.least
+        ]
+        assert spans == sorted(expected)
+
+
+def test_prose_between_key_lines_is_no_secret(spark):
+    # a made-up text for the test
+    text = "-----BEGIN PRIVATE KEY----- opens a key. Much later, after many words, -----END PRIVATE KEY----- closes it."
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert credentials.without_secrets(docs).first()["text"] == text.replace("-----BEGIN PRIVATE KEY-----", credentials.MASK)
+
+
+def test_trust_reaches_hosts_many_links_away(spark):
+    """Along a chain of 25 links, every host gets the rank of a dense computation."""
+    links = spark.createDataFrame([(f"h{i:02}", f"h{i + 1:02}") for i in range(25)], "source string, target string")
+    seeds = spark.createDataFrame([("h00", 1.0, 0.0), ("h25", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r["host"]: (r["trust"], r["distrust"]) for r in urls.spread(links, seeds).collect()}
+    rank = [0.15 * 0.85**i for i in range(26)]
+    assert [found[f"h{i:02}"][0] for i in range(26)] == pytest.approx(rank, abs=urls.TOLERANCE)
+    assert [found[f"h{i:02}"][1] for i in range(26)] == pytest.approx(rank[::-1], abs=urls.TOLERANCE)
+    assert all(t > 0 and d > 0 for t, d in found.values())

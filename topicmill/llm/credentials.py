@@ -1,9 +1,9 @@
 """Secret scan with a trigram index.
 
 Each rule's pattern yields a Boolean query over the trigrams that any match must
-contain. The documents of a batch are indexed by those trigrams; a rule's postings
-are united and intersected, and only the documents left are searched with the
-pattern itself. Rules without a mandatory trigram search every document.
+contain. One pass over a batch of documents lists, for each of those trigrams, the
+documents that hold it; a rule's postings are united and intersected, and only the
+documents left are searched with the pattern itself. Rules without a mandatory trigram search every document.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from re import _constants as op
 from re import _parser as parser
 
@@ -25,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from .corpus import read_table
 
 MASK = "[secret]"
+INDEX_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-# what follows the first line of a private key: all up to its last line; where that is missing, header
-# fields, stretches of base64 (apart by white space, quotes or escaped line ends) and a shorter last one
+# what follows the first line of a private key: header fields, stretches of base64 (apart by white space,
+# quotes or escaped line ends), a shorter last one, and the last line if there is one
 KEY_APART = r"""(?:\\[nr]|[\s"'>#+,|*])*+"""
+KEY_END = rf"{KEY_APART}-----END [A-Z ]*PRIVATE KEY-----"
 KEY_BODY = (
-    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{KEY_APART}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{KEY_APART}[A-Za-z0-9+/]{{20,}}+=*+)++"
-    rf"(?:{KEY_APART}[A-Za-z0-9+/]++(?:=++|(?=[^\S\n]*(?:\n|\\n|\Z))))?|)"
+    rf"(?:(?:{KEY_APART}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{KEY_APART}[A-Za-z0-9+/]{{20,}}+=*+)++"
+    rf"(?:{KEY_APART}[A-Za-z0-9+/]++(?:=++|(?=[^\S\n]*(?:\n|\\n|\Z)|{KEY_END})))?)?(?:{KEY_END})?"
 )
 # public formats of credentials that carry their own marker
 MARKED_RULES = (
@@ -76,7 +78,7 @@ def trigram_query(pattern: str) -> Query:
         parts: list[Query] = []
         run = ""
         for code, value in [*items, (None, None)]:
-            if code is op.LITERAL:
+            if code is op.LITERAL and value < 0x80:
                 run += chr(value).lower()
                 continue
             parts += [run[i: i + 3] for i in range(len(run) - 2)]
@@ -93,25 +95,53 @@ def trigram_query(pattern: str) -> Query:
     return walk(parser.parse(pattern))
 
 
-def candidates(query: Query, texts: pa.Array, postings: dict[str, np.ndarray]) -> np.ndarray:
-    """Which ``texts`` (ASCII letters lower-cased) satisfy ``query``. ``postings`` keeps each trigram's texts."""
+def trigrams(query: Query) -> set[str]:
+    """All trigrams that ``query`` names."""
+    if query is None or isinstance(query, str):
+        return {query} - {None}
+    return set().union(*map(trigrams, query[1:]))
+
+
+def index_of(texts: pa.StringArray, wanted: set[str]) -> dict[str, np.ndarray]:
+    """Postings: for each ``wanted`` trigram the numbers of the ``texts`` that hold it, in order.
+
+    One pass over the bytes of all texts, in blocks that overlap by two bytes.
+    """
+    names = sorted(wanted)
+    codes = np.array([int.from_bytes(t.encode()) for t in names], np.int64)
+    known = np.zeros(1 << 24, bool)
+    known[codes] = True
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    found = [np.zeros(0, np.int64)]
+    for start in range(int(ends[0]), int(ends[-1]), INDEX_BYTES):
+        part = data[start: min(start + INDEX_BYTES + 2, int(ends[-1]))].astype(np.int32)
+        grams = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
+        at = np.flatnonzero(known[grams])
+        text = np.searchsorted(ends, at + start, side="right") - 1
+        whole = at + start + 3 <= ends[text + 1]  # not across two texts
+        found.append(np.unique(np.searchsorted(codes, grams[at[whole]]) * len(texts) + text[whole]))
+    gram, text = np.divmod(np.unique(np.concatenate(found)), max(1, len(texts)))
+    return dict(zip(names, np.split(text, np.searchsorted(gram, np.arange(1, len(names)))), strict=True)) if names else {}
+
+
+def candidates(query: Query, postings: dict[str, np.ndarray]) -> np.ndarray:
+    """Numbers of the texts that satisfy ``query``, by uniting and intersecting ``postings``."""
     if isinstance(query, str):
-        if query not in postings:
-            postings[query] = pc.match_substring(texts, query).to_numpy(zero_copy_only=False)
         return postings[query]
-    found = [candidates(q, texts, postings) for q in query[1:]]
-    return np.logical_and.reduce(found) if query[0] == "and" else np.logical_or.reduce(found)
+    found = [candidates(q, postings) for q in query[1:]]
+    return reduce(np.intersect1d if query[0] == "and" else np.union1d, found)
 
 
 def find_secrets(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[tuple[int, int, int]]]:
     """Per text its secrets as (start, rule number, end) in code points, in order. A null text has none."""
     texts = pc.fill_null(texts, "")
-    lowered = pc.ascii_lower(texts)
-    postings: dict[str, np.ndarray] = {}
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    postings = index_of(pc.ascii_lower(texts), set().union(*map(trigrams, queries)))
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-    for number, rule in enumerate(rules):
-        query, search = trigram_query(rule.pattern), re.compile(rule.pattern, re.ASCII).finditer
-        where = range(len(texts)) if query is None else np.flatnonzero(candidates(query, lowered, postings))
+    for number, (rule, query) in enumerate(zip(rules, queries, strict=True)):
+        search = re.compile(rule.pattern, re.ASCII).finditer
+        where = range(len(texts)) if query is None else candidates(query, postings)
         for i in where:
             for m in search(texts[int(i)].as_py()):
                 if len(m[rule.group]) >= rule.least:

@@ -26,6 +26,7 @@ FOLDS = 4
 HELD_OUT = 2
 UNKNOWN = "und"
 CHUNK = 1 << 20
+BORDER = 1  # stands for what is between words, so that a word's first letter differs from the letter alone
 
 
 @cache
@@ -41,15 +42,20 @@ def _letters() -> np.ndarray:
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of a text as 63-bit codes (21 bits a character), most frequent first, and their counts."""
-    parts = []
+    parts, carried = [], np.zeros(1, np.int64)
     for start in range(0, len(text or ""), CHUNK):  # bounds the memory for very long texts
-        points = np.frombuffer(text[max(0, start - 2): start + CHUNK].encode("utf-32-le", "surrogatepass"), np.uint32)
-        line = np.concatenate([[0], _letters()[points], [0]])
+        points = np.frombuffer(text[start: start + CHUNK].encode("utf-32-le", "surrogatepass"), np.uint32)
+        last = start + CHUNK >= len(text)
+        line = np.concatenate([carried, _letters()[points], np.zeros(int(last), np.int64)])
         line = line[np.concatenate([[True], (line[1:] != 0) | (line[:-1] != 0)])]
-        pairs = line[:-1] << 21 | line[1:]
-        triples = pairs[:-1] << 21 | line[2:]
-        found, counts = np.unique(np.concatenate([line[line != 0], pairs, triples[line[1:-1] != 0]]), return_counts=True)
+        marked = np.maximum(line, BORDER)
+        pairs = marked[:-1] << 21 | marked[1:]
+        triples = np.where(line[1:-1] != 0, pairs[:-1] << 21 | marked[2:], 0)
+        # n-grams that end before the new characters were counted with the chunk before
+        new = len(carried)
+        found, counts = np.unique(np.concatenate([line[new:], pairs[new - 1:], triples[max(0, new - 2):]]), return_counts=True)
         parts.append((found[found != 0], counts[found != 0]))
+        carried = line[-2:]
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes, counts = parts[0]

@@ -24,6 +24,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 WINDOW = 5
 BUCKETS = 16_384
 SMOOTHING = 1.0
+STEPS = 1_000
 EDITED_BELOW = 0.001  # share of the documents of edited form that may fall below the threshold
 
 
@@ -106,9 +107,18 @@ def with_log_ratio(measured: DataFrame, ratios: list[float]) -> DataFrame:
 
 
 def keep_threshold(scored: DataFrame) -> float:
-    """The log ratio that all but ``EDITED_BELOW`` of the ``edited`` documents reach; 0 if there are none."""
-    found = scored.where("edited").agg(F.percentile_approx("log_ratio", EDITED_BELOW, 100_000)).first()[0]
-    return found or 0.0
+    """The log ratio, in steps of 1/1000, that all but ``EDITED_BELOW`` of the ``edited`` documents reach; 0 if there are none.
+
+    It comes from exact counts per step, so it doesn't depend on how the rows are dealt out.
+    Log ratios lie within the logarithm of the number of all n-grams, which bounds the steps.
+    """
+    steps = scored.where("edited").groupBy(F.floor(F.col("log_ratio") * STEPS).alias("step")).agg(F.count("*").alias("n")).collect()
+    below = EDITED_BELOW * sum(r["n"] for r in steps)
+    for r in sorted(steps, key=lambda r: r["step"]):
+        below -= r["n"]
+        if below < 0:
+            return r["step"] / STEPS
+    return 0.0
 
 
 def with_verdict(scored: DataFrame, keep_from: float) -> DataFrame:

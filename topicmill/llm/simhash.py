@@ -124,34 +124,45 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, fingerprint, component_id, stays) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links of three or fewer differing bits
     reach, the document itself included; null where no document of the group has an id.
     Null and empty texts have fingerprint 0 and are linked like others. Copies share a
-    fingerprint, so only distinct ones are compared.
+    fingerprint, so only distinct ones are compared. ``stays`` marks the row that stands for
+    its group: the smallest id, and of its texts the one with the smallest fingerprint.
     """
     prints = staged(with_fingerprint(docs.select("doc_id", "text")).select("doc_id", "fingerprint"), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
-    parts = connected_components(linked_fingerprints(distinct.select("fingerprint")))
+    # the stored table is small and so has few parts, but each row becomes many copies
+    spread = distinct.select("fingerprint").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    parts = connected_components(linked_fingerprints(spread))
     members = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = members.join(firsts, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fingerprint"))).alias("least")
+    classes = members.join(members.groupBy("root").agg(least), "root").select("fingerprint", "least")
+    stays = F.coalesce((F.col("doc_id") == F.col("least.first")) & (F.col("fingerprint") == F.col("least.fingerprint")), F.lit(False))
+    return prints.join(classes, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("least.first").alias("component_id"), stays.alias("stays"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest doc_id.
 
-    Rows that repeat that id are dropped too. Rows without a doc_id are kept as they are.
+    Different texts under one id are judged apart. Rows without a doc_id are kept as they are.
     """
-    kept = near_duplicate_groups(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    groups = staged(near_duplicate_groups(docs.where("doc_id is not null")), "groups")
+    kept = groups.where("stays").select("doc_id", "fingerprint").distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    once = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+    # under a repeated id, the fingerprint tells which text stays
+    again = with_fingerprint(docs.join(repeated, "doc_id", "left_semi"), "_print")
+    again = again.join(kept.withColumnRenamed("fingerprint", "_print"), ["doc_id", "_print"], "left_semi")
+    again = again.dropDuplicates(["doc_id", "_print"]).select(docs.columns)
+    return once.select(docs.columns).unionByName(again).unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, with its fingerprint in hexadecimal."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.drop("stays").withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -30,9 +30,9 @@ SLACK = 1e-6
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """(vec_id, vector) with components floor(scale * x). Vectors that are null or hold null, NaN or infinite components go."""
+    """(vec_id, vector) with components floor(scale * x). Vectors that are null, empty or hold null, NaN or infinite components go."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & usable).select(
+    return vectors.where((F.size("embedding") > 0) & F.col("vec_id").isNotNull() & usable).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("vector")
     )
 
@@ -55,12 +55,13 @@ def _assigned(vectors: DataFrame, pivots: np.ndarray, longest: float, lifted: bo
 def _limits(queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """(query cell, data cell, least distance to the data pivot that a useful vector has), where any can be useful.
 
-    Made from one summary row a query cell and the k + 1 vectors nearest to each data pivot
-    (one more than k, as a query's own vector is no answer).
+    Made from one summary row a query cell and the k + 1 ids nearest to each data pivot
+    (one more than k, as a query's own id is no answer).
     """
     reach = {r["cell"]: r["far"] for r in queries.groupBy("cell").agg(F.max("off").alias("far")).collect()}
     rank = F.row_number().over(Window.partitionBy("cell").orderBy("off"))
-    near = data.select("cell", "off").withColumn("rank", rank).where(F.col("rank") <= k + 1).collect()
+    ids = data.groupBy("vec_id").agg(F.min(F.struct("off", "cell")).alias("nearest")).select("nearest.*")
+    near = ids.withColumn("rank", rank).where(F.col("rank") <= k + 1).collect()
     far = {r["cell"]: r["far"] for r in data.groupBy("cell").agg(F.max("off").alias("far")).collect()}
     apart = np.sqrt(np.maximum(((pivots[:, None] - pivots[None]) ** 2).sum(axis=2), 0.0))
     limits = []
@@ -97,13 +98,14 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 10, pivots: int = PIVOTS
     """(query_id, rank, vec_id, score): the k rows of ``data`` with the largest inner product for each query.
 
     Both frames have ``vec_id`` (long) and ``vector`` (array of long, of one length). A query's own id is no
-    answer; ties go to the smaller vec_id; queries with fewer than k answers return all. An id that
-    occurs more than once counts once, with its smallest vector. The result is exact.
+    answer; ties go to the smaller vec_id; queries with fewer than k answers return all. Repeated rows
+    count once. Different vectors under one id all compete, and as queries share their k answers.
+    The result is exact.
     """
     spark = data.sparkSession
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    data = staged(data.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    queries = staged(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    data = staged(data.select("vec_id", "vector").distinct(), "vectors")
+    queries = staged(queries.select("vec_id", "vector").distinct(), "queries")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     size = data.agg(F.count("*").alias("n"), F.max(square).alias("longest")).first()
     n_queries = queries.count()

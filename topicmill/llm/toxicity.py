@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from topicmill.session import staged
+
 from .corpus import fold_of, labelled_sample, read_table
 
 TRAINING_ROWS = 2_500
-TRAINING_CHARS = 20_000
+TRAINING_STRETCHES = 40_000
 FOLDS = 5
 TOXIC_FROM = 0.5
 WORD = re.compile(r"[^\W\d_]+")
@@ -34,6 +37,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 NEAR = 100  # words on either side
 NEAR_MOST = 3
 WIDTH = 40
+PURITY = 0.15
 CACHED_WORDS = 400_000
 TOKENS_AT_ONCE = 2_000_000
 
@@ -43,18 +47,17 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in STEM_LENGTHS if len(word) >= n] or [word]
 
 
-def frequent_stems(toxic: Counter[str], clean: Counter[str], n_toxic: int, n_clean: int, purity: float = 0.15) -> list[str]:
-    """All stems that are frequent in toxic texts and rare in clean ones, given the number of texts that hold each.
+def frequent_stems(counts: dict[str, tuple[int, int]], n_stems: int, n_toxic: int, n_clean: int, purity: float = PURITY) -> list[str]:
+    """All stems that are frequent in toxic texts and rare in clean ones, given how many toxic and clean texts hold each.
 
     A stem may occur in clean texts at ``purity`` of its rate in toxic ones at most. It must
     be in three toxic texts, and the two rates must differ by more than chance would bring
-    about in one of all the stems compared (likelihood ratio test).
+    about in one of all the ``n_stems`` stems compared (likelihood ratio test).
     """
     expected = n_toxic / max(1, n_toxic + n_clean)
-    least = log(max(1, len(toxic.keys() | clean.keys())))
+    least = log(max(1, n_stems))
     chosen = []
-    for stem, n in toxic.items():
-        other = clean[stem]
+    for stem, (n, other) in counts.items():
         if n < 3 or other * n_toxic > purity * n * n_clean:
             continue
         ratio = n * log(n / ((n + other) * expected)) + (other and other * log(other / ((n + other) * (1 - expected))))
@@ -63,12 +66,29 @@ def frequent_stems(toxic: Counter[str], clean: Counter[str], n_toxic: int, n_cle
     return sorted(chosen)
 
 
-def toxic_stems(texts: list[str], toxic: list[int]) -> list[str]:
-    """The stems by which tokens of the toxic ``texts`` are labelled."""
-    counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
-    for text, y in zip(texts, toxic, strict=True):
-        counts[y].update({s for w in {w.lower() for w in WORD.findall(text)} for s in stems(w)})
-    return frequent_stems(counts[1], counts[0], sum(toxic), len(toxic) - sum(toxic))
+def toxic_stems(sample: DataFrame) -> list[str]:
+    """The stems by which tokens of the toxic texts of ``sample`` (text, label) are labelled.
+
+    Stems are counted over whole texts in Spark; only those that could be chosen are collected.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                counts[label].update({s for w in {w.lower() for w in WORD.findall(text.as_py() or "")} for s in stems(w)})
+            found = sorted(counts[1].keys() | counts[0].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.string()), *(pa.array([counts[y][s] for s in found], pa.int64()) for y in (1, 0))],
+                ["stem", "toxic", "clean"])
+
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    counted = sample.select("text", "label").mapInArrow(count, "stem string, toxic bigint, clean bigint")
+    counted = staged(counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
+    likely = counted.where((F.col("toxic") >= 3) & (F.col("clean") * n_toxic <= PURITY * F.col("toxic") * n_clean))
+    counts = {r["stem"]: (r["toxic"], r["clean"]) for r in likely.collect()}
+    return frequent_stems(counts, counted.count(), n_toxic, n_clean)
 
 
 def messages(odds: np.ndarray, lengths: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,11 +145,15 @@ def untrained(chosen: list[str]) -> ToxicityModel:
 
 
 def stretches(model: ToxicityModel, text: str) -> list[np.ndarray]:
-    """The first stretch of ``WIDTH`` words of a text and all that hold a known stem, as cells of ``model.weights``."""
+    """One stretch of ``WIDTH`` words, from anywhere in the text by its hash, and all that hold a known stem.
+
+    Stretches are given as cells of ``model.weights``.
+    """
     places = np.array([model.place(w) for w in WORD.findall(text)], np.int64)
     cells = places * (NEAR_MOST + 1) + near_counts(places > 0)
     starts = range(0, len(places), WIDTH)
-    return [cells[i: i + WIDTH] for i in starts if i == 0 or places[i: i + WIDTH].any()]
+    plain = crc32(text.encode()) % max(1, len(starts)) * WIDTH
+    return [cells[i: i + WIDTH] for i in starts if i == plain or places[i: i + WIDTH].any()]
 
 
 def fit_chain(model: ToxicityModel, rows: list[np.ndarray], toxic: list[int], steps: int = 250) -> ToxicityModel:
@@ -172,15 +196,19 @@ def fit_chain(model: ToxicityModel, rows: list[np.ndarray], toxic: list[int], st
 def trained_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents per class, outside the held-out fold 0 of 5.
 
-    Labelled texts over 20,000 characters are left out of the fit, which bounds what reaches Spark's driver.
+    Their whole texts are cut into stretches in Spark, of which at most 40,000, chosen by hash, reach Spark's driver.
     """
     training = fold_of(F.col("doc_id"), FOLDS) != 0
-    sample = labelled_sample(docs, labels, "toxic", training, per_class)
-    rows = sample.where(F.length("text") <= TRAINING_CHARS).orderBy(F.xxhash64("text")).collect()
-    texts, toxic = [r["text"] for r in rows], [r["label"] for r in rows]
-    model = untrained(toxic_stems(texts, toxic))
-    rows = [(row, y) for text, y in zip(texts, toxic, strict=True) for row in stretches(model, text) if len(row)]
-    return fit_chain(model, [row for row, _ in rows], [y for _, y in rows])
+    sample = staged(labelled_sample(docs, labels, "toxic", training, per_class).select("text", "label"), "labelled-texts")
+    model = untrained(toxic_stems(sample))
+
+    @arrow_udf("array<array<bigint>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([stretches(model, t.as_py() or "") for t in texts], pa.list_(pa.list_(pa.int64())))
+
+    found = sample.select("label", F.explode(cut("text")).alias("cells"))
+    rows = found.orderBy(F.xxhash64("cells", "label"), "cells", "label").limit(TRAINING_STRETCHES).collect()
+    return fit_chain(model, [np.array(r["cells"], np.int64) for r in rows], [r["label"] for r in rows])
 
 
 class _Places(dict):

@@ -18,7 +18,7 @@ from topicmill.session import staged
 from .corpus import read_table
 
 DAMPING = 0.85
-ROUNDS = 10
+TOLERANCE = 1e-3  # rank that may still move over STAGE_EVERY rounds, of 1 in all for each kind
 STAGE_EVERY = 5
 BLOCK_FROM = 0.75
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,6 +69,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links (source, target) between hosts: hyperlinks, and host to parent domain and back."""
     linked = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), 1))).alias("target"))
     linked = linked.select(F.col("host").alias("source"), F.translate("target", UPPER, LOWER).alias("target")).distinct()
+    linked = staged(linked, "hyperlinks")
     hosts = pages.select("host").distinct().unionByName(linked.select(F.col("target").alias("host"))).distinct()
     labels = F.split("host", r"\.")
     # every suffix of two labels or more is a domain on the way up: a.b.c.d -> b.c.d -> c.d
@@ -86,12 +87,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(up).unionByName(down).where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank from ``seeds`` (host, trust, distrust; each sums to 1).
 
     Trust follows links, distrust goes against them. Both run in one chain of joins, told
     apart by ``kind``. Rank that reaches a host without links on is lost, which lowers all
-    hosts alike.
+    hosts alike. Rounds go on until the ranks change by less than ``tolerance`` in all.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"))
@@ -103,7 +104,9 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
         .where("rank > 0"), "seeds",
     )
     ranks = start
-    for step in range(1, rounds + 1):
+    step, before, settled = 0, start, False
+    while not settled:
+        step += 1
         moved = ranks.join(ways, ["kind", "host"]).select(
             "kind", F.col("next").alias("host"), (F.lit(DAMPING) * F.col("rank") / F.col("degree")).alias("rank")
         )
@@ -111,6 +114,9 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
         ranks = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % STAGE_EVERY == 0:
             ranks = staged(ranks, "ranks")
+            both = ranks.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("moved"))
+            settled = (both.agg(F.sum(F.abs("moved"))).first()[0] or 0.0) < tolerance
+            before = ranks
 
     def of(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
