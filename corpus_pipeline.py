@@ -20,7 +20,10 @@ from topicmill.session import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts. It learns from the labels in ``folder``."""
+    """Documents that the quality classifier accepts, null and empty texts scored like others.
+
+    It learns from the labels in ``folder``. Rows that repeat an id are judged each by its text.
+    """
     model = trained_quality(docs, read_table(spark, folder, "labels"))
     return with_quality(docs, model, "_quality").where(F.col("_quality") >= ACCEPT_FROM).select(docs.columns)
 
@@ -37,8 +40,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn to the target weights; one taken for several epochs comes as several rows."""
-    return by_form_language_source(docs).select(docs.columns)
+    """Documents drawn to the target weights; one taken for several epochs comes as several rows.
+
+    Columns of ``documents`` stay as they are, whatever their names, but for names that begin with '_mix'.
+    """
+    return by_form_language_source(docs, "_mix_").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
