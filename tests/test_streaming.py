@@ -49,6 +49,18 @@ def test_dedup_stream_survives_restart(spark, tmp_path):
     assert got.exceptAll(want.select(*REVIEW_COLUMNS)).count() == 0
 
 
+def test_dedup_keeps_late_records_in_any_order(spark, tmp_path):
+    rows = [(*r[:9], r[9] + dt.timedelta(days=40 * (i % 4))) for i, r in enumerate(feed_rows(0, 40))]
+    want = spark.createDataFrame(rows, REVIEW_SCHEMA).distinct()
+    for order in (sorted(rows, key=lambda r: r[9]), sorted(rows, key=lambda r: r[9], reverse=True), rows[::3] + rows[1::3] + rows[2::3] + rows[:9]):
+        folder = tmp_path / str(len(list(tmp_path.iterdir())))
+        src, out, ck = (str(folder / x) for x in ("feed", "out", "ck"))
+        for part in (order[:15], order[15:30], order[30:]):
+            land(spark, src, part)
+            got = S.dedup_stream(spark, src, out, ck)
+        assert got.count() == want.count() and got.exceptAll(want.select(*REVIEW_COLUMNS)).isEmpty()
+
+
 def test_prepare_stream_equals_batch(spark, tmp_path):
     src, out, ck = (str(tmp_path / x) for x in ("feed", "out", "ck"))
     lex = lexicon(spark)

@@ -17,19 +17,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from ..functions.hashing import TRAIN
 from ..functions.text import EMPTY_PLACEHOLDER
 from ..operators import corpus as C
 from ..operators import lda as L
 from ..operators.prepare import with_nouns, with_tokens
+from ..sources import fs
 from ..sources.lexicon import Lexicon
 from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, utc_date
 
 # Feed read per micro-batch: enough to keep a cluster busy, little enough to redo after a failure.
 MAX_BYTES_PER_TRIGGER = 16 << 30
-# Watermark on the load time used by de-duplication; the feed arrives in loaded_at order.
-DEDUP_WATERMARK = "1 day"
+# Records as de-duplication stores them.
+STORED_SCHEMA = StructType([
+    *REVIEW_SCHEMA.fields, StructField("record_key", StringType()), StructField("batch", IntegerType()), StructField("load_date", DateType())])
 
 
 def read_feed(spark: SparkSession, source_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
@@ -77,15 +80,24 @@ def record_key() -> Column:
 
 def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
-    """Write each distinct record once; exact copies (equal in every column) are dropped.
+    """Write each distinct record once; exact copies (equal in every column) are dropped, however late they come.
 
-    De-duplication state holds a digest of each record, and goes once the load-time
-    watermark passes it, so state stays bounded on an endless feed.
+    Records are stored by load date with a digest. Copies share their load time, so a batch is
+    compared only with the digests of the dates that it holds. A batch repeated after a
+    failure replaces its own folder and is compared with the earlier ones.
     """
-    feed = read_feed(spark, source_dir, max_bytes).withWatermark("loaded_at", DEDUP_WATERMARK)
-    distinct = feed.withColumn("record_key", record_key()).dropDuplicates(["record_key", "loaded_at"]).drop("record_key")
-    run_available(distinct.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
-    return spark.read.parquet(out_dir).select(*REVIEW_COLUMNS)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        load_date = F.coalesce(utc_date(F.col("loaded_at")), F.lit("1970-01-01").cast("date"))
+        keyed = batch.withColumns({"record_key": record_key(), "load_date": load_date}).dropDuplicates(["record_key"])
+        if batch_id > 0 and fs.exists(spark, out_dir):
+            dates = [r["load_date"] for r in batch.select(load_date.alias("load_date")).distinct().collect()]
+            stored = spark.read.schema(STORED_SCHEMA).parquet(out_dir)
+            seen = stored.where((F.col("batch") < batch_id) & F.col("load_date").isin(dates)).select("record_key")
+            keyed = keyed.join(seen, "record_key", "left_anti")
+        keyed.write.mode("overwrite").partitionBy("load_date").parquet(f"{out_dir}/batch={batch_id}")
+
+    run_available(read_feed(spark, source_dir, max_bytes).writeStream.foreachBatch(publish), checkpoint_dir)
+    return spark.read.schema(STORED_SCHEMA).parquet(out_dir).select(*REVIEW_COLUMNS)
 
 
 def daily_term_counts_stream(spark: SparkSession, source_dir: str, lexicon: Lexicon, out_dir: str,
