@@ -9,6 +9,7 @@ hyperlinks and by being parent and child in the domain name system.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from topicmill.session import staged
 from .corpus import read_table
 
 DAMPING = 0.85
-TOLERANCE = 1e-3  # rank that may still move over STAGE_EVERY rounds, of 1 in all for each kind
+TOLERANCE = 0.01  # how far the ranks of all hosts together may be from their final values; they sum to 1 at most
 STAGE_EVERY = 5
 BLOCK_FROM = 0.75
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,7 +93,8 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
 
     Trust follows links, distrust goes against them. Both run in one chain of joins, told
     apart by ``kind``. Rank that reaches a host without links on is lost, which lowers all
-    hosts alike. Rounds go on until the ranks change by less than ``tolerance`` in all.
+    hosts alike. Each round leaves ``DAMPING`` of the change of the one before at most, which
+    tells how many it takes to come within ``tolerance`` of the final ranks on any graph.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"))
@@ -104,9 +106,7 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
         .where("rank > 0"), "seeds",
     )
     ranks = start
-    step, before, settled = 0, start, False
-    while not settled:
-        step += 1
+    for step in range(1, ceil(log(tolerance) / log(DAMPING)) + 1):
         moved = ranks.join(ways, ["kind", "host"]).select(
             "kind", F.col("next").alias("host"), (F.lit(DAMPING) * F.col("rank") / F.col("degree")).alias("rank")
         )
@@ -114,9 +114,6 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
         ranks = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % STAGE_EVERY == 0:
             ranks = staged(ranks, "ranks")
-            both = ranks.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("moved"))
-            settled = (both.agg(F.sum(F.abs("moved"))).first()[0] or 0.0) < tolerance
-            before = ranks
 
     def of(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
