@@ -26,13 +26,13 @@ from ..operators import lda as L
 from ..operators.prepare import with_nouns, with_tokens
 from ..sources import fs
 from ..sources.lexicon import Lexicon
-from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, utc_date
+from ..sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, utc_date, utc_month
 
 # Feed read per micro-batch: enough to keep a cluster busy, little enough to redo after a failure.
 MAX_BYTES_PER_TRIGGER = 16 << 30
 # Records as de-duplication stores them.
 STORED_SCHEMA = StructType([
-    *REVIEW_SCHEMA.fields, StructField("record_key", StringType()), StructField("batch", IntegerType()), StructField("load_date", DateType())])
+    *REVIEW_SCHEMA.fields, StructField("record_key", StringType()), StructField("batch", IntegerType()), StructField("load_month", DateType())])
 
 
 def read_feed(spark: SparkSession, source_dir: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
@@ -82,19 +82,19 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
                  max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Write each distinct record once; exact copies (equal in every column) are dropped, however late they come.
 
-    Records are stored by load date with a digest. Copies share their load time, so a batch is
-    compared only with the digests of the dates that it holds. A batch repeated after a
+    Records are stored by month of loading with a digest. Copies share their load time, so a batch
+    is compared only with the digests of the months that it holds. A batch repeated after a
     failure replaces its own folder and is compared with the earlier ones.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        load_date = F.coalesce(utc_date(F.col("loaded_at")), F.lit("1970-01-01").cast("date"))
-        keyed = batch.withColumns({"record_key": record_key(), "load_date": load_date}).dropDuplicates(["record_key"])
+        load_month = F.coalesce(utc_month(F.col("loaded_at")), F.lit("1970-01-01").cast("date"))
+        keyed = batch.withColumns({"record_key": record_key(), "load_month": load_month}).dropDuplicates(["record_key"])
         if batch_id > 0 and fs.exists(spark, out_dir):
-            dates = [r["load_date"] for r in batch.select(load_date.alias("load_date")).distinct().collect()]
+            months = [r["load_month"] for r in batch.select(load_month.alias("load_month")).distinct().collect()]
             stored = spark.read.schema(STORED_SCHEMA).parquet(out_dir)
-            seen = stored.where((F.col("batch") < batch_id) & F.col("load_date").isin(dates)).select("record_key")
+            seen = stored.where((F.col("batch") < batch_id) & F.col("load_month").isin(months)).select("record_key")
             keyed = keyed.join(seen, "record_key", "left_anti")
-        keyed.write.mode("overwrite").partitionBy("load_date").parquet(f"{out_dir}/batch={batch_id}")
+        keyed.write.mode("overwrite").partitionBy("load_month").parquet(f"{out_dir}/batch={batch_id}")
 
     run_available(read_feed(spark, source_dir, max_bytes).writeStream.foreachBatch(publish), checkpoint_dir)
     return spark.read.schema(STORED_SCHEMA).parquet(out_dir).select(*REVIEW_COLUMNS)
