@@ -155,8 +155,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     kept = groups.where("stays").select("doc_id", "fingerprint").distinct()
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     once = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
-    # under a repeated id, the fingerprint tells which text stays
-    again = with_fingerprint(docs.join(repeated, "doc_id", "left_semi"), "_print")
+    # under a repeated id, the fingerprint tells which text stays; stored first, as Spark would otherwise
+    # move the second join below this one and take the fingerprint of every text
+    again = with_fingerprint(staged(docs.join(repeated, "doc_id", "left_semi"), "repeated"), "_print")
     again = again.join(kept.withColumnRenamed("fingerprint", "_print"), ["doc_id", "_print"], "left_semi")
     again = again.dropDuplicates(["doc_id", "_print"]).select(docs.columns)
     return once.select(docs.columns).unionByName(again).unionByName(docs.where("doc_id is null"))
