@@ -83,6 +83,34 @@ def category_profile(mixtures: DataFrame, businesses: DataFrame, k: int) -> Data
                       F.array(*[F.col(f"_t{i}") / F.col("reviews") for i in range(k)]).alias("topic_share"))
 
 
+def peer_ratings(mixtures: DataFrame, businesses: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """How each business is rated on each topic, beside its competitors: all other businesses of a category.
+
+    A rating is the mean of the rows' stars, weighted by their shares of the topic; it is null
+    where those sum to 0, as without competitors. Rows without stars or vocabulary terms
+    don't count. Businesses with fewer than ``min_reviews`` rows get no row but are
+    competitors of others.
+
+    Rows are summed per business before they meet the categories. A category's total less the
+    business's own part leaves the competitors; as decimals, so that nothing is left where there are none.
+    """
+    rated = mixtures.where(F.col("has_terms") & F.col("stars").isNotNull())
+    shares = rated.select("business_id", "stars", F.posexplode("topic_distribution").alias("topic", "share"))
+    per_business = shares.groupBy("business_id", "topic").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("share").cast("decimal(38,18)").alias("weight"),
+        F.sum(F.col("share") * F.col("stars")).cast("decimal(38,18)").alias("stars"))
+    own = per_business.join(business_categories(businesses), "business_id")
+    totals = own.groupBy("category", "topic").agg(F.sum("weight").alias("all_weight"), F.sum("stars").alias("all_stars"))
+
+    def rating(stars: Column, weight: Column) -> Column:
+        return F.when(weight > 0, F.round(stars.cast("double") / weight.cast("double"), 12))
+
+    found = own.where(F.col("reviews") >= min_reviews).join(totals, ["category", "topic"]).select(
+        "business_id", "category", F.col("topic").cast("int"), "reviews", rating(F.col("stars"), F.col("weight")).alias("rating"),
+        rating(F.col("all_stars") - F.col("stars"), F.col("all_weight") - F.col("weight")).alias("peer_rating"))
+    return found.withColumn("gap", F.col("rating") - F.col("peer_rating"))
+
+
 def prevalence(mixtures: DataFrame, key: Column, key_name: str, k: int) -> DataFrame:
     """One row per group and topic: rows counted and the mean share of that topic."""
     per = mixtures.where("has_terms").where(key.isNotNull()).groupBy(key.alias(key_name)).agg(

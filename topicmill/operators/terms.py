@@ -70,6 +70,34 @@ def monthly_term_trends(docs: DataFrame, n: int = 20) -> DataFrame:
             .select("month", "rank", "term", "term_count", (F.col("term_count") / F.col("total")).alias("share")))
 
 
+def rising_terms(docs: DataFrame, n: int = 20, min_reviews: int = 5) -> DataFrame:
+    """The n terms of each month that most exceed what the twelve months before suggest.
+
+    A term counts once for each review that holds it. ``expected`` is its share of the
+    reviews of the year before, smoothed by one, times the month's reviews; ``surge`` is the
+    excess in square roots of that. Terms in fewer than ``min_reviews`` reviews of the month
+    are left out, and months without reviews in the year before.
+
+    Each review also counts once under the null term, which gives the totals in the same
+    pass. The look back is a window over the months of one term, so it stays small.
+    """
+    marks = F.array_append(F.array_distinct(real_terms()), F.lit(None).cast("string"))
+    marked = docs.where(F.col("date").isNotNull()).select(utc_month(F.col("date")).alias("month"), F.explode(marks).alias("term"))
+    counts = staged(marked.groupBy("month", "term").agg(F.count(F.lit(1)).alias("reviews")), "monthly-reviews")
+
+    year_before = Window.partitionBy("term").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("reviews").over(year_before), F.lit(0)))
+    totals = counts.where(F.col("term").isNull() & (F.col("before") > 0)).select(
+        "month", F.col("reviews").alias("all_reviews"), F.col("before").alias("all_before"))
+    expected = F.col("all_reviews") * (F.col("before") + 1) / (F.col("all_before") + 1)
+    risen = counts.where(F.col("term").isNotNull() & (F.col("reviews") >= min_reviews)).join(F.broadcast(totals), "month")
+    risen = risen.withColumn("expected", expected).where(F.col("reviews") > F.col("expected"))
+    risen = risen.withColumn("surge", (F.col("reviews") - F.col("expected")) / F.sqrt("expected"))
+    by_surge = Window.partitionBy("month").orderBy(F.col("surge").desc(), "term")
+    return risen.withColumn("rank", F.row_number().over(by_surge)).where(F.col("rank") <= n).select(
+        "month", "rank", "term", "reviews", "expected", "surge")
+
+
 def star_term_lift(docs: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
     """Smoothed log ratio of a term's relative frequency in high- versus low-star reviews."""
     counts = term_counts_by(docs.where(F.col("stars").isin(low, high)), "stars", "stars")

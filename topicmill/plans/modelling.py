@@ -159,6 +159,13 @@ def business_similarity_by_topics(spark: SparkSession, data_dir: str, optimizer:
     return found.select(F.col("id").alias("business_id"), "rank", F.col("other").alias("other_business_id"), "cosine")
 
 
+def business_peer_ratings(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, min_reviews: int = 5,
+                          **params) -> DataFrame:
+    """On which topics the reviewers of a business are happier or unhappier than those of its competitors."""
+    mix, _ = _mixtures(spark, data_dir, optimizer, ["business_id", "stars"], **params)
+    return M.peer_ratings(mix, Tables(spark, data_dir).businesses(), min_reviews)
+
+
 def category_topic_profile(spark: SparkSession, data_dir: str, optimizer: str = L.ONLINE, **params) -> DataFrame:
     mix, tm = _mixtures(spark, data_dir, optimizer, ["business_id"], **params)
     return M.category_profile(mix, Tables(spark, data_dir).businesses(), tm.k)

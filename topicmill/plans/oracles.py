@@ -49,14 +49,14 @@ GROUP BY w
 """
 
 
-def nouns_ctes(placeholder: bool = True) -> str:
-    """CTEs base(rid, review columns, tokens, split) and docs(rid, ..., nouns)."""
+def nouns_ctes(placeholder: bool = True, source: str = "reviews") -> str:
+    """CTEs base(rid, review columns, tokens, split) and docs(rid, ..., nouns) over the review rows of ``source``."""
     empty = "['na']" if placeholder else "[]::VARCHAR[]"
     return f"""
 lex AS ({LEXICON_SQL}),
 base AS (SELECT row_number() OVER () AS rid, review_id, user_id, business_id, stars, date, loaded_at,
                 {FILTERED} AS tokens, {SPLIT} AS split
-         FROM reviews),
+         FROM {source}),
 ex AS (SELECT rid, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM base),
 tagged AS (SELECT rid, pos, token, coalesce(lex.tag, {RULE_TAG}) AS tag
            FROM ex LEFT JOIN lex ON ex.token = lex.word),
@@ -240,6 +240,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DES
 WHERE r = 1
 """
 
+RISING_TERMS_SQL = f"""
+WITH latest AS ({REVIEW_UPSERT_SQL}),
+{nouns_ctes(source="latest")},
+dated AS (SELECT rid, date_trunc('month', date AT TIME ZONE 'UTC')::DATE AS month, nouns FROM docs WHERE date IS NOT NULL),
+months AS (SELECT month, count(*) AS reviews FROM dated GROUP BY month),
+held AS (SELECT DISTINCT rid, month, unnest(list_filter(nouns, lambda x: x <> 'na')) AS term FROM dated),
+terms AS (SELECT month, term, count(*) AS reviews FROM held GROUP BY month, term),
+expectations AS (
+    SELECT t.month, t.term, t.reviews, m.reviews
+           * (1 + coalesce((SELECT sum(p.reviews) FROM terms p WHERE p.term = t.term
+                            AND p.month < t.month AND p.month >= t.month - INTERVAL 1 YEAR), 0))
+           / (1 + (SELECT sum(p.reviews) FROM months p WHERE p.month < t.month AND p.month >= t.month - INTERVAL 1 YEAR))
+           AS expected
+    FROM terms t JOIN months m ON m.month = t.month WHERE t.reviews >= 5),
+surges AS (SELECT *, (reviews - expected) / sqrt(expected) AS surge FROM expectations WHERE reviews > expected)
+SELECT month, rank::INT AS rank, term, reviews, expected, surge
+FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY surge DESC, term) AS rank FROM surges)
+WHERE rank <= 20
+"""
+
 RUN_GRID_LOAD_SQL = """
 SELECT trim(p->>'runid')::INT AS run_id, trim(p->>'alpha')::DOUBLE AS alpha, trim(p->>'beta')::DOUBLE AS beta,
        trim(p->>'k')::INT AS k, trim(p->>'iterations')::INT AS iterations
@@ -272,6 +292,7 @@ def oracle_queries() -> dict[str, str]:
         "category_top_terms": CATEGORY_TOP_TERMS_SQL,
         "monthly_term_trends": MONTHLY_TERM_TRENDS_SQL,
         "star_term_lift": STAR_TERM_LIFT_SQL,
+        "rising_terms": RISING_TERMS_SQL,
         "approx_top_terms": APPROX_TOP_TERMS_SQL,
         "approx_business_review_counts": APPROX_BUSINESS_REVIEW_COUNTS_SQL,
         "review_ingest": REVIEW_INGEST_SQL,

@@ -19,6 +19,7 @@ from ..session import staged
 from ..sources.grids import load_runs, runs_frame
 from ..sources.lexicon import clean_lexicon
 from ..sources.tables import Tables
+from .ingest import latest_per_id
 
 
 def review_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,12 @@ def monthly_term_trends(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     return TR.monthly_term_trends(corpus_docs(spark, data_dir), n)
 
 
+def rising_terms(spark: SparkSession, data_dir: str, n: int = 20, min_reviews: int = 5) -> DataFrame:
+    """What reviewers suddenly begin to write about, month by month; each review counts in its latest version."""
+    t = Tables(spark, data_dir)
+    return TR.rising_terms(C.prepared_docs(latest_per_id(t.reviews()), t.lexicon()), n, min_reviews)
+
+
 def star_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.star_term_lift(corpus_docs(spark, data_dir))
 
