@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_SEED = 17
+ROWS_AT_ONCE = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Arrow batches of whole texts cut into parts of ``ROWS_AT_ONCE``, so that a worker holds few results at once.
+
+    Memory that Arrow kept from the worker's earlier tasks is given back first.
+    """
+    pa.default_memory_pool().release_unused()
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """Fold 0..folds-1 of a row: CRC-32 of the key's text, modulo ``folds``. A null key counts as ''."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds

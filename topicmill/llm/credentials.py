@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .corpus import read_table
+from .corpus import in_parts, read_table
 
 MASK = "[secret]"
 INDEX_BYTES = 1 << 20
@@ -178,9 +178,10 @@ def without_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     """``docs`` with the secrets in ``text`` masked. Null texts and texts without secrets stay as they are."""
 
     @arrow_udf("string")
-    def clean(texts: pa.Array) -> pa.Array:
-        found = find_secrets(texts, rules)
-        return pa.array([masked(t.as_py(), f) if f else t.as_py() for t, f in zip(texts, found, strict=True)], pa.string())
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_parts(batches):
+            found = find_secrets(texts, rules)
+            yield pa.array([masked(t.as_py(), f) if f else t.as_py() for t, f in zip(texts, found, strict=True)], pa.string())
 
     return docs.withColumn("text", clean("text"))
 

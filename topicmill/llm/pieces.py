@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .corpus import read_table
+from .corpus import in_parts, read_table
 
 BLANK = "▁"
-CACHED = 200_000
-CACHED_PAIRS = 500_000
+CACHED = 100_000
+CACHED_PAIRS = 250_000
 LONGEST_CACHED = 40
-ROWS_AT_ONCE = 500
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_TEXT = " ⁇ "
 
@@ -198,14 +197,12 @@ def with_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces") -> D
 
     ``restored`` tells whether decoding gives the text back. It doesn't for a text that holds
     the model's own blank sign, which decodes to a space. A null text has no pieces (an empty list).
-
-    Piece numbers take more room than the text, so a batch goes back in parts of ``ROWS_AT_ONCE``.
     """
 
     @arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model)
-        for values in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE)):
+        for values in in_parts(batches):
             found, same = [], []
             for value in values:
                 text = value.as_py() or ""
