@@ -1,11 +1,12 @@
 """Scores of fitted topic models: likelihoods, perplexities and topic coherence.
 
-The variational bound and its log perplexity are MLlib's (one distributed pass
-per split). The bound includes a topic-prior term that does not depend on the
-scored documents and differs in kind between EM and Online models, so the
-comparable score subtracts it (it is the bound on an empty corpus). The
-plug-in score compares count vectors with the topic matrix in Arrow batches;
-coherence is a plain aggregation.
+The variational bound is MLlib's. It includes a topic-prior term that does not
+depend on the scored documents and differs in kind between EM and Online models,
+so the comparable score subtracts it (it is the bound on an empty corpus). MLlib
+itself computes that term. The documents' part and the plug-in score compare count
+vectors with the topic matrix in Arrow batches, after MLlib inferred the mixtures:
+MLlib's own bound takes exponentials of the whole topic matrix for every document.
+Coherence is a plain aggregation.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ def token_count(vectors: DataFrame) -> int:
 
 
 def log_likelihood(tm: TopicModel, vectors: DataFrame) -> float:
-    return float(tm.scorer().logLikelihood(vectors))
+    """Variational lower bound on the log likelihood of the documents, with the topic-prior term."""
+    found = document_bounds(tm, vectors, []).agg(F.sum("bound")).first()[0]
+    return topic_prior_term(tm, vectors) + (found or 0.0)
 
 
 def topic_prior_term(tm: TopicModel, vectors: DataFrame) -> float:
@@ -66,12 +69,12 @@ def training_log_likelihood(tm: TopicModel) -> float:
 
 def split_bounds(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[str, float | None, int]]:
     """(split, bound or None when the split has no in-vocabulary token, tokens) per split."""
-    out = []
-    for s in splits:
-        vec = corpus.vectors(s).select("features")
-        n = token_count(vec)
-        out.append((s, log_likelihood(tm, vec) if n > 0 else None, n))
-    return out
+    scored = document_bounds(tm, corpus.vectors().where(F.col("split").isin(list(splits))), ["split"])
+    sums = scored.groupBy("split").agg(F.sum("bound").alias("bound"), F.sum("tokens").alias("tokens")).collect()
+    found = {r["split"]: (r["bound"], int(r["tokens"])) for r in sums}
+    prior = topic_prior_term(tm, corpus.vectors().select("features"))
+    rows = [(s, *found.get(s, (0.0, 0))) for s in splits]
+    return [(s, prior + bound if n > 0 else None, n) for s, bound, n in rows]
 
 
 def bounds_frame(spark: SparkSession, rows) -> DataFrame:
@@ -93,6 +96,52 @@ def term_probabilities(tm: TopicModel) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+def pair_sums(theta: np.ndarray, phi: np.ndarray, indices: pa.Array, counts: pa.Array) -> np.ndarray:
+    """sum_w n_dw ln(sum_k theta_dk phi_kw) of every document."""
+    rows = np.repeat(np.arange(len(indices)), pc.list_value_length(indices).to_numpy())
+    terms = indices.flatten().to_numpy()
+    chance = np.zeros(len(rows))
+    for share, words in zip(theta.T, phi, strict=True):
+        chance += share[rows] * words[terms]
+    return np.bincount(rows, counts.flatten().to_numpy() * np.log(chance), minlength=len(indices))
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of ln(gamma(x)) for x >= 0, by its series at x + 8."""
+    with np.errstate(divide="ignore"):
+        below = sum(1 / (x + i) for i in range(8))
+    y = 1 / (x + 8) ** 2
+    return np.log(x + 8) - 0.5 / (x + 8) - y * (1 / 12 - y * (1 / 120 - y * (1 / 252 - y * (1 / 240 - y / 132)))) - below
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.lgamma, x.ravel()), float, x.size).reshape(x.shape)
+
+
+def document_bounds(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns with ``bound``, each row's part of the variational bound, and ``tokens``.
+
+    MLlib infers a mixture by scaling the parameters of its Dirichlet distribution. They add up to
+    the prior's and the token count, which gives them back.
+    """
+    weights = tm.scorer().topicsMatrix().toArray().T
+    words = np.exp(digamma(weights) - digamma(weights.sum(axis=1, keepdims=True)))
+    prior = tm.scorer().estimatedDocConcentration().toArray()
+    sent = vectors.sparkSession.sparkContext.broadcast(words)
+
+    @arrow_udf("double")
+    def score(theta: pa.Array, indices: pa.Array, counts: pa.Array, tokens: pa.Array) -> pa.Array:
+        n = tokens.to_numpy()
+        gamma = theta.flatten().to_numpy().reshape(len(theta), -1) * (prior.sum() + n)[:, None]
+        gamma[n == 0] = prior
+        expected = digamma(gamma) - digamma(gamma.sum(axis=1, keepdims=True))
+        mixture = ((prior - gamma) * expected + log_gamma(gamma) - log_gamma(prior)).sum(axis=1)
+        total = log_gamma(prior.sum(keepdims=True)) - log_gamma(gamma.sum(axis=1))
+        return pa.array(pair_sums(np.exp(expected), sent.value, indices, counts) + mixture + total)
+
+    return with_mixtures(tm, vectors, keep, score, "bound")
+
+
 def plug_in_scores(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns with ``ll`` and ``tokens`` of every row: sum_w n_dw ln(sum_k theta_dk phi_kw) and sum_w n_dw.
 
@@ -102,19 +151,19 @@ def plug_in_scores(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataF
     phi = vectors.sparkSession.sparkContext.broadcast(term_probabilities(tm))
 
     @arrow_udf("double")
-    def score(theta: pa.Array, indices: pa.Array, counts: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(indices)), pc.list_value_length(indices).to_numpy())
-        terms, shares = indices.flatten().to_numpy(), theta.flatten().to_numpy().reshape(len(theta), -1)
-        chance = np.zeros(len(rows))
-        for share, words in zip(shares.T, phi.value, strict=True):
-            chance += share[rows] * words[terms]
-        return pa.array(np.bincount(rows, counts.flatten().to_numpy() * np.log(chance), minlength=len(indices)))
+    def score(theta: pa.Array, indices: pa.Array, counts: pa.Array, _: pa.Array) -> pa.Array:
+        shares = theta.flatten().to_numpy().reshape(len(theta), -1)
+        return pa.array(pair_sums(shares, phi.value, indices, counts))
+
+    return with_mixtures(tm, vectors, keep, score, "ll")
+
 
+def with_mixtures(tm: TopicModel, vectors: DataFrame, keep: list[str], score, name: str) -> DataFrame:
+    """``keep`` columns, ``score`` of every row's inferred mixture and counts under ``name``, and the row's ``tokens``."""
     features = F.unwrap_udt("features")
-    scored = tm.scorer().transform(vectors)
-    theta = vector_to_array("topicDistribution")
-    found = score(theta, features.getField("indices"), features.getField("values"))
-    return scored.select(*keep, found.alias("ll"), vector_total("features").cast("long").alias("tokens"))
+    theta, tokens = vector_to_array("topicDistribution"), vector_total("features")
+    found = score(theta, features.getField("indices"), features.getField("values"), tokens)
+    return tm.scorer().transform(vectors).select(*keep, found.alias(name), tokens.cast("long").alias("tokens"))
 
 
 def plug_in_rows(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[str, str, float | None, int]]:
