@@ -4,7 +4,7 @@ The variational bound is MLlib's. It includes a topic-prior term that does not
 depend on the scored documents and differs in kind between EM and Online models,
 so the comparable score subtracts it (it is the bound on an empty corpus). MLlib
 itself computes that term. The documents' part and the plug-in score compare count
-vectors with the topic matrix in Arrow batches, after MLlib inferred the mixtures:
+vectors with the topic matrix in Arrow batches, after the mixtures were inferred:
 MLlib's own bound takes exponentials of the whole topic matrix for every document.
 Coherence is a plain aggregation.
 """
@@ -16,13 +16,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ..functions.hashing import TEST, TRAIN
 from .corpus import Corpus, vector_total
+from .inference import digamma, mixtures_of
 from .lda import TopicModel
 
 SPLITS = (TRAIN, TEST)
@@ -106,14 +106,6 @@ def pair_sums(theta: np.ndarray, phi: np.ndarray, indices: pa.Array, counts: pa.
     return np.bincount(rows, counts.flatten().to_numpy() * np.log(chance), minlength=len(indices))
 
 
-def digamma(x: np.ndarray) -> np.ndarray:
-    """The derivative of ln(gamma(x)) for x >= 0, by its series at x + 8."""
-    with np.errstate(divide="ignore"):
-        below = sum(1 / (x + i) for i in range(8))
-    y = 1 / (x + 8) ** 2
-    return np.log(x + 8) - 0.5 / (x + 8) - y * (1 / 12 - y * (1 / 120 - y * (1 / 252 - y * (1 / 240 - y / 132)))) - below
-
-
 def log_gamma(x: np.ndarray) -> np.ndarray:
     return np.fromiter(map(math.lgamma, x.ravel()), float, x.size).reshape(x.shape)
 
@@ -121,7 +113,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 def document_bounds(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns with ``bound``, each row's part of the variational bound, and ``tokens``.
 
-    MLlib infers a mixture by scaling the parameters of its Dirichlet distribution. They add up to
+    A mixture is the scaled parameters of its Dirichlet distribution. They add up to
     the prior's and the token count, which gives them back.
     """
     weights = tm.scorer().topicsMatrix().toArray().T
@@ -161,9 +153,9 @@ def plug_in_scores(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataF
 def with_mixtures(tm: TopicModel, vectors: DataFrame, keep: list[str], score, name: str) -> DataFrame:
     """``keep`` columns, ``score`` of every row's inferred mixture and counts under ``name``, and the row's ``tokens``."""
     features = F.unwrap_udt("features")
-    theta, tokens = vector_to_array("topicDistribution"), vector_total("features")
+    theta, tokens = mixtures_of(tm.scorer(), vectors), vector_total("features")
     found = score(theta, features.getField("indices"), features.getField("values"), tokens)
-    return tm.scorer().transform(vectors).select(*keep, found.alias(name), tokens.cast("long").alias("tokens"))
+    return vectors.select(*keep, found.alias(name), tokens.cast("long").alias("tokens"))
 
 
 def plug_in_rows(tm: TopicModel, corpus: Corpus, splits=SPLITS) -> list[tuple[str, str, float | None, int]]:

@@ -1,7 +1,7 @@
 """Per-review topic mixtures and the profiles built from them.
 
-Mixtures come from the fitted model's ``transform`` (variational inference per
-document on the executors). Profiles average mixtures per group with one
+Mixtures come from variational inference under the fitted model, in batches of
+documents on the executors. Profiles average mixtures per group with one
 ``avg`` per topic, which Spark aggregates partially before the shuffle, so a
 hot business or month costs no more than a cold one. Category profiles first
 sum per business and only then fan out to categories, so the review-level
@@ -10,21 +10,20 @@ rows never meet the category join.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.reviews import business_categories, utc_month
 from .corpus import Corpus, vector_nnz
+from .inference import mixtures_of
 from .lda import TopicModel
 
 
 def topic_mixtures(tm: TopicModel, vectors: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``topic_distribution`` (k shares) and ``has_terms`` for every row of ``vectors``."""
-    scored = tm.scorer().transform(vectors)
-    return scored.select(
+    return vectors.select(
         *keep,
-        vector_to_array("topicDistribution").alias("topic_distribution"),
+        mixtures_of(tm.scorer(), vectors).alias("topic_distribution"),
         (vector_nnz("features") > 0).alias("has_terms"),
     )
 
