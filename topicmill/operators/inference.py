@@ -20,6 +20,7 @@ SHAPE = 100.0  # of the gamma distribution that starts are drawn from, with mean
 START_SEED = 1421925485  # of MLlib's models, whatever the seed of their fit
 SETTLED = 1e-3  # mean change of a document's parameters at which it stops
 CHUNK_PAIRS = 24_000  # pairs of document and term that take their steps together, unless one document has more
+LEFT_OVER = 8  # a chunk ends when one in so many of its documents has not settled
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -64,24 +65,26 @@ def start(seed: int, k: int) -> np.ndarray:
     return np.array(found)
 
 
-def settle(chances: np.ndarray, counts: np.ndarray, prior: np.ndarray, gamma: np.ndarray) -> np.ndarray:
+def settle(chances: np.ndarray, counts: np.ndarray, prior: np.ndarray, gamma: np.ndarray, leave: int) -> tuple[np.ndarray, np.ndarray]:
     """The Dirichlet parameters (topics x documents) of documents with the given ``counts`` (places x documents).
 
     ``chances`` holds every topic's weight of the term at every place, ``gamma`` the first parameters.
+    Ends when at most ``leave`` documents have not settled, and gives their places too.
     """
     left, prior = np.arange(counts.shape[1]), prior[:, None]
     found = np.empty_like(gamma)
-    while len(left):
+    while len(left) > leave:
         moving = np.ones(len(left), bool)
         while 4 * np.count_nonzero(moving) > 3 * len(left):
-            shares = np.exp(expected_logs(gamma))
+            shares = np.exp(digamma(gamma))  # their scale does not matter
             weights = np.einsum("kln,kn->ln", chances, shares) + 1e-100
             last, gamma = gamma, shares * np.einsum("kln,ln->kn", chances, counts / weights) + prior
             stops = moving & (np.abs(gamma - last).sum(axis=0) <= SETTLED * len(prior))
             found[:, left[stops]] = gamma[:, stops]
             moving &= ~stops
         left, gamma, chances, counts = (x.compress(moving, axis=-1) for x in (left, gamma, chances, counts))
-    return found
+    found[:, left] = gamma
+    return found, left
 
 
 def dirichlet(indices: pa.Array, values: pa.Array, words: np.ndarray, prior: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -89,21 +92,25 @@ def dirichlet(indices: pa.Array, values: pa.Array, words: np.ndarray, prior: np.
 
     ``begin`` has the first parameters, a column for each document or one for all.
     Documents of like length are laid side by side, the shorter ones filled up with counts of 0.
+    The few that take long to settle go on beside the next ones.
     """
     sizes = pc.list_value_length(indices).to_numpy()
     terms, counts, starts = indices.flatten().to_numpy(), values.flatten().to_numpy(), np.cumsum(sizes) - sizes
-    gamma = np.repeat(prior[:, None], len(sizes), axis=1)
-    begin = np.broadcast_to(begin, gamma.shape)
-    order = np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes)]
-    first = 0
-    while first < len(order):
-        length = sizes[order[first]]
-        docs = order[first:first + max(CHUNK_PAIRS // length, 1)]
-        places = np.arange(length)[:, None]
+    gamma = np.where(sizes > 0, begin, prior[:, None])
+    waiting = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0):]
+    left = waiting[:0]
+    while len(waiting) or len(left):
+        some = sizes[waiting[:CHUNK_PAIRS]]
+        n = int(np.searchsorted(some * np.arange(len(left) + 1, len(left) + len(some) + 1), CHUNK_PAIRS, "right"))
+        if not len(left):
+            n = max(n, 1)
+        docs, waiting = np.concatenate([left, waiting[:n]]), waiting[n:]
+        places = np.arange(sizes[docs].max())[:, None]
         inside = places < sizes[docs]
         at = np.where(inside, starts[docs] + places, starts[docs])
-        gamma[:, docs] = settle(words.take(terms[at], axis=1), np.where(inside, counts[at], 0.0), prior, begin.take(docs, axis=1))
-        first += len(docs)
+        gamma[:, docs], open_ = settle(words.take(terms[at], axis=1), np.where(inside, counts[at], 0.0), prior, gamma[:, docs],
+                                       len(docs) // LEFT_OVER if n and len(waiting) else 0)
+        left = docs[open_]
     return gamma
 
 
