@@ -42,3 +42,19 @@ def test_bound_equals_mllib(counted, optimizer):
     prior = E.topic_prior_term(model, data)
     assert E.log_likelihood(model, data) - prior == pytest.approx(model.model.logLikelihood(data) - prior, rel=1e-4)
     assert E.log_likelihood(model, data.limit(0)) == pytest.approx(prior, rel=1e-12)
+
+
+@pytest.mark.parametrize("optimizer", L.OPTIMIZERS)
+def test_steps_take_a_task_for_each_core(spark, counted, optimizer):
+    """Each task passes on a whole topic matrix, so their number must not grow with the input's partitions."""
+    data, vocabulary = counted
+    context = spark.sparkContext
+    context.setJobGroup(f"fit-{optimizer}", "steps of a fit")
+    try:
+        L.fit_topics(data, vocabulary, optimizer, k=3, iterations=2, prepared=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup(f"fit-{optimizer}")))
+    assert data.rdd.getNumPartitions() == 20
+    assert status.getStageInfo(max(last.stageIds)).numTasks == context.defaultParallelism
