@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 
@@ -34,6 +37,20 @@ def test_em_equals_mllib(counted, monkeypatch, block_pairs):
     assert E.training_log_likelihood(got) == pytest.approx(want.trainingLogLikelihood(), rel=1e-9)
 
 
+def test_blocks_hold_no_random_start():
+    """A pair takes a few bytes, not a share for each topic; a partition's first block alone has its number."""
+    terms, counts = pa.array([[1, 5, 7]] * 1000, pa.list_(pa.int32())), pa.array([[1.0, 2.0, 1.0]] * 1000)
+    batch = pa.RecordBatch.from_arrays([pa.array([4] * 1000, "int32"), terms, counts], ["part", "terms", "counts"])
+    first, second = (found.column(0)[0].as_py() for found in em.packed_blocks(iter([batch, batch])))
+    assert len(first) < 3000 * 8
+    assert [pickle.loads(block)[0] for block in (first, second)] == [4, None]
+
+
+def test_other_counts_stay_exact():
+    for counts in ([0.5, 1.0], [300.0, 1.0], [255.0, 1.0]):
+        assert em.small_counts(np.array(counts)).tolist() == counts
+
+
 @pytest.mark.parametrize("optimizer", L.OPTIMIZERS)
 def test_bound_equals_mllib(counted, optimizer):
     """MLlib infers each mixture from a random start, up to a tolerance, so its own bound varies a little."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..sources import fs
 
 BLOCK_PAIRS = 100_000  # pairs of document and term in a block, unless one document has more
+DRAWN_PAIRS = 4_000  # pairs whose random start is drawn at once
 DRAWS = np.uint64(0x5DEECE66D), np.uint64(11)  # factor and step of the 48-bit generator that MLlib's start draws from
 LOW_48 = np.uint64(2**48 - 1)
 
@@ -39,72 +40,105 @@ def uniform_draws(state: int, n: int) -> tuple[np.ndarray, int]:
     return ((high << np.uint64(27)) + low) * 2.0**-53, int(states[2 * n - 1])
 
 
-def starting_blocks(k: int, seed: int):
-    """A function from batches of count vectors to blocks whose terms are dealt to topics at random."""
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
-        for batch in batches:
-            part, indices, values = batch.columns
-            if state is None and len(part):
-                state = (part[0].as_py() + seed ^ int(DRAWS[0])) & int(LOW_48)
-            ends = np.cumsum(indices.value_lengths().to_numpy())
-            terms, counts = indices.flatten().to_numpy(), values.flatten().to_numpy()
-            first = 0
-            while first < len(ends):
-                start = ends[first - 1] if first else 0
-                last = max(int(np.searchsorted(ends, start + BLOCK_PAIRS, "right")), first + 1)
-                sizes = np.diff(ends[first:last], prepend=start)
-                docs = np.repeat(np.arange(last - first, dtype=np.int32), sizes)
-                pairs = slice(start, ends[last - 1])
-                draws, state = uniform_draws(state, k * len(docs))
-                shares = draws.reshape(-1, k)
-                shares = shares / shares.sum(axis=1, keepdims=True) * counts[pairs, None]
-                block = docs, terms[pairs], counts[pairs], sums_by(docs, shares.T, last - first)
-                first = last
-                yield pa.RecordBatch.from_pydict({"block": [pickle.dumps((block, shares.T))]})
-    return blocks
-
-
-def sums_by(places: np.ndarray, rows, size: int) -> np.ndarray:
-    """Every row's values summed by place."""
-    places = places.astype(np.intp)
-    return np.array([np.bincount(places, row, size) for row in rows])
+def packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of count vectors as blocks of whole documents; a partition's first block carries its number."""
+    part = None
+    for batch in batches:
+        parts, indices, values = batch.columns
+        first_part = parts[0].as_py() if part is None and len(parts) else None
+        ends = np.cumsum(indices.value_lengths().to_numpy())
+        terms, counts = indices.flatten().to_numpy(), values.flatten().to_numpy()
+        first = 0
+        while first < len(ends):
+            start = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, start + BLOCK_PAIRS, "right")), first + 1)
+            sizes = np.diff(ends[first:last], prepend=start).astype(np.int32)
+            pairs = slice(start, ends[last - 1])
+            block = first_part, sizes, terms[pairs], small_counts(counts[pairs])
+            part, first_part, first = 0, None, last
+            yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
+
+
+def small_counts(counts: np.ndarray) -> np.ndarray:
+    """The same counts in a byte each, where that holds them exactly."""
+    if counts.min() < 0 or counts.max() > 255:
+        return counts
+    small = counts.astype(np.uint8)
+    return small if (small == counts).all() else counts
+
+
+def starting_blocks(packed: Iterator[tuple], k: int, seed: int) -> Iterator[tuple]:
+    """Blocks whose terms are dealt to topics at random, with the topic shares of their pairs.
+
+    The shares are drawn where they are summed up, since they take many times the room of the counts.
+    """
+    state = 0
+    for part, sizes, terms, counts in packed:
+        if part is not None:
+            state = (part + seed ^ int(DRAWS[0])) & int(LOW_48)
+        shares = np.empty((k, len(terms)))
+        for i in range(0, len(terms), DRAWN_PAIRS):
+            some = slice(i, i + DRAWN_PAIRS)
+            draws, state = uniform_draws(state, k * len(terms[some]))
+            draws = draws.reshape(-1, k)
+            shares[:, some] = (draws / draws.sum(axis=1, keepdims=True) * counts[some, None]).T
+        yield (sizes, terms, counts, sums_by_document(shares, sizes)), shares
+
+
+def sums_by_document(shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each topic's shares summed by document, whose pairs lie together."""
+    return np.add.reduceat(shares, np.cumsum(sizes) - sizes, axis=1)
 
 
 def with_sums(blocks, k: int, size: int) -> Iterator:
     """The blocks of (block, topic shares of its pairs), and after the last one the sums of all shares by term."""
     total = np.zeros((k, size))
     for block, shares in blocks:
-        total += sums_by(block[1], shares, size)
+        terms = block[1].astype(np.intp)
+        for by_term, row in zip(total, shares, strict=True):
+            by_term += np.bincount(terms, row, size)
         yield block
     yield total
 
 
-def pair_chances(block, term_topics: np.ndarray, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each topic's weight in every pair of document and term, their sum, and the documents' smoothed topic counts."""
-    docs, terms, _, doc_topics = block
+def term_chances(term_topics: np.ndarray, beta: float) -> np.ndarray:
+    """Each topic's smoothed probability of each term."""
     smooth = term_topics + (beta - 1)
-    by_term = smooth / smooth.sum(axis=1, keepdims=True)
+    return smooth / smooth.sum(axis=1, keepdims=True)
+
+
+def pair_chances(block, by_term: np.ndarray, alpha: float, room: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each topic's weight in every pair of document and term, their sum, and the documents' smoothed topic counts.
+
+    The weights lie in ``room``, which the next call takes again.
+    """
+    sizes, terms, _, doc_topics = block
+    k, n = len(by_term), len(terms)
+    if not room or room[0].size < k * n:
+        room[:] = [np.empty(k * n)]
     by_doc = doc_topics + (alpha - 1)
-    weights = by_term.take(terms, axis=1)
-    weights *= by_doc.take(docs, axis=1)
+    # "clip" spares a copy; all terms are inside
+    weights = by_term.take(terms, axis=1, out=room[0][:k * n].reshape(k, n), mode="clip")
+    weights *= by_doc.repeat(sizes, axis=1)
     return weights, weights.sum(axis=0), by_doc
 
 
 def next_blocks(blocks, term_topics: np.ndarray, alpha: float, beta: float) -> Iterator:
     """One iteration: each pair's count is dealt to topics by the counts of its document and its term."""
+    by_term, room = term_chances(term_topics, beta), []
     for block in blocks:
-        docs, terms, counts, _ = block
-        shares, total, _ = pair_chances(block, term_topics, alpha, beta)
+        sizes, terms, counts, _ = block
+        shares, total, _ = pair_chances(block, by_term, alpha, room)
         shares *= counts / total
-        # a document's pairs lie together
-        yield (docs, terms, counts, np.add.reduceat(shares, np.flatnonzero(np.diff(docs, prepend=-1)), axis=1)), shares
+        yield (sizes, terms, counts, sums_by_document(shares, sizes)), shares
 
 
-def log_likelihood(block, term_topics: np.ndarray, alpha: float, beta: float) -> float:
-    """Log likelihood of a block's tokens under the topics and the documents' mixtures."""
-    _, total, by_doc = pair_chances(block, term_topics, alpha, beta)
-    return float(block[2] @ np.log(total / by_doc.sum(axis=0)[block[0]]))
+def log_likelihoods(blocks, term_topics: np.ndarray, alpha: float, beta: float) -> Iterator[float]:
+    """Log likelihood of each block's tokens under the topics and the documents' mixtures."""
+    by_term, room = term_chances(term_topics, beta), []
+    for block in blocks:
+        _, total, by_doc = pair_chances(block, by_term, alpha, room)
+        yield float(block[2] @ np.log(total / by_doc.sum(axis=0).repeat(block[0])))
 
 
 def only_blocks(items) -> Iterator:
@@ -127,10 +161,11 @@ def fit(data: DataFrame, size: int, k: int, alpha: float, beta: float, iteration
     vector = F.unwrap_udt(features)
     pairs = data.select(F.spark_partition_id().alias("part"), vector.getField("indices").alias("terms"),
                         vector.getField("values").alias("counts"))
-    started = pairs.mapInArrow(starting_blocks(k, seed), "block binary").rdd
+    started = pairs.mapInArrow(packed_blocks, "block binary").rdd
     if started.getNumPartitions() > context.defaultParallelism:
         started = started.coalesce(context.defaultParallelism)
-    state = started.mapPartitions(lambda rows: with_sums((pickle.loads(row.block) for row in rows), k, size))
+    state = started.mapPartitions(
+        lambda rows: with_sums(starting_blocks((pickle.loads(row.block) for row in rows), k, seed), k, size))
     saved, sent, start = None, [], time.monotonic()
 
     def settle(new: RDD, old: RDD | None) -> np.ndarray:
@@ -164,7 +199,7 @@ def fit(data: DataFrame, size: int, k: int, alpha: float, beta: float, iteration
         seconds = time.monotonic() - start
         topics = context.broadcast(term_topics)
         sent.append(topics)
-        found = state.mapPartitions(lambda items: (log_likelihood(b, topics.value, alpha, beta) for b in only_blocks(items)))
+        found = state.mapPartitions(lambda items: log_likelihoods(only_blocks(items), topics.value, alpha, beta))
         return term_topics, seconds, found.sum()
     finally:
         state.unpersist()
