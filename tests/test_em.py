@@ -51,6 +51,17 @@ def test_other_counts_stay_exact():
         assert em.small_counts(np.array(counts)).tolist() == counts
 
 
+@pytest.mark.parametrize("optimizer", L.OPTIMIZERS)
+def test_growing_fit_equals_fits_from_the_start(spark, counted, optimizer):
+    data, vocabulary = counted
+    with L.growing_fit(spark) as growing:
+        for iterations in (2, 2, 5):
+            got, want = (L.fit_topics(data, vocabulary, optimizer, k=3, iterations=iterations, checkpoint_interval=2,
+                                      prepared=True, growing=fit) for fit in (growing, None))
+            assert np.allclose(got.model.topicsMatrix().toArray(), want.model.topicsMatrix().toArray(), rtol=1e-9, atol=1e-9)
+            assert got.extra == pytest.approx(want.extra, rel=1e-9)
+
+
 @pytest.mark.parametrize("optimizer", L.OPTIMIZERS)
 def test_bound_equals_mllib(counted, optimizer):
     """MLlib infers each mixture from a random start, up to a tolerance, so its own bound varies a little."""

@@ -132,3 +132,17 @@ def test_resume_scores_runs_that_lack_scores(spark, corpus, tmp_path):
     assert all(r["test_log_perplexity"] > 0 for r in scored.records)
     again = S.run_sweep(corpus, RUNS[:2], "Online", out, resume=True)
     assert again.records == scored.records
+
+
+def test_longer_fits_go_on_from_shorter_ones(spark, corpus, tmp_path, monkeypatch):
+    """Runs that differ in iterations only begin one fit; each has the topics that it gets alone."""
+    begun, fit = [], S.L.online.fit
+    monkeypatch.setattr(S.L.online, "fit", lambda *args: begun.append(1) or fit(*args))
+    runs = [Run(1, 0.1, 0.1, 3, 4), Run(2, 0.1, 0.1, 3, 2), Run(3, 0.1, 0.1, 2, 2)]
+    together = S.run_sweep(corpus, runs, "Online", str(tmp_path / "all"))
+    assert len(begun) == 2 and [r["iterations"] for r in together.records] == [4, 2, 2]
+    for run in runs:
+        S.run_sweep(corpus, [run], "Online", str(tmp_path / str(run.run_id)))
+        one, all_ = (S.read_topics(spark, str(tmp_path / name), run.run_id).select("topic", "term_words").orderBy("topic").collect()
+                     for name in (str(run.run_id), "all"))
+        assert one == all_
